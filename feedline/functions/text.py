@@ -53,7 +53,7 @@ def strict_decimal(col: str | Column) -> Column:
 def strict_us_date(col: str | Column) -> Column:
     """``MM/dd/yyyy`` with two-digit month and day and a real calendar date."""
     c = _as_col(col)
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def flag_equals(col: str | Column, value: int = 1) -> Column:
