@@ -6,6 +6,7 @@ Every reader accepts a declared schema so that production runs skip inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -70,7 +71,25 @@ def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_text(spark: SparkSession, path: str | list[str], pattern: str | None = None,
               recursive: bool = False, whole_file: bool = False) -> DataFrame:
     """Text lines (or whole files) with no interpretation, column ``value``."""
-    reader = _reader(spark, None, pattern, recursive)
-    if whole_file:
-        reader = reader.option("wholetext", "true")
-    return reader.text(path)
+    return _reader(spark, None, pattern, recursive).text(path, wholetext=whole_file)
+
+
+def _local_form(path: str) -> str:
+    """A path without a ``file:`` scheme and with one leading slash."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
+def relative_key(path: F.Column, root: str) -> F.Column:
+    """The object key of a file Spark read, relative to ``root``.
+
+    Spark reports local files as ``file:/...`` and URL-encodes some characters
+    of the path (a space as ``%20``) but leaves ``+`` as it is, so ``+`` is
+    protected before decoding.
+    """
+    decoded = F.try_url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    local = F.when(decoded.startswith("file:"),
+                   F.concat(F.lit("/"), F.regexp_replace(decoded, "^file:/*", ""))).otherwise(decoded)
+    prefix = _local_form(root.rstrip("/")) + "/"
+    return F.when(local.startswith(prefix), F.substring(local, len(prefix) + 1, 1 << 30))
