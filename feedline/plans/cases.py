@@ -353,7 +353,8 @@ def duplicate_lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, messages: DataFrame, lateness_s: int = 3600) -> DataFrame:
     """Distinct case records that reached the broker more than ``lateness_s``
-    seconds after their event time."""
+    seconds after their event time, with the lag in seconds rounded to the
+    millisecond."""
     cases = decode_cases(spark, messages, keep=[*DELIVERY_KEY, "timestamp"])
     broker_us = F.unix_micros("timestamp")
     event_us = F.col("eventTimeLong") * F.lit(1000)
@@ -364,7 +365,8 @@ def late_records(spark: SparkSession, messages: DataFrame, lateness_s: int = 360
     return late.select(
         "partition", "offset", "country_code", "location", "eventTimeLong",
         F.col("timestamp").alias("broker_time"),
-        ((F.unix_millis("timestamp") - F.col("eventTimeLong")) / F.lit(1000.0)).alias("lag_seconds"))
+        (F.round((F.unix_micros("timestamp") - F.col("eventTimeLong") * F.lit(1000)) / F.lit(1000.0))
+         / F.lit(1000.0)).alias("lag_seconds"))
 
 
 def late_case_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
