@@ -8,6 +8,7 @@ folder unless the caller configured one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,20 @@ def build_session(app_name: str = "feedline", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local session without one (a laptop run) gets a fresh folder of its own;
+    on a cluster the setting is required, since a machine-local folder would
+    not be seen by the executors.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for "
+                "checkpoints and landing output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedline-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and landing output")
     return value.rstrip("/")
 
 

@@ -1,0 +1,29 @@
+"""Report, geo, post, transaction, object and site queries against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from feedline.plans import feeds, feeds_sql, objects, objects_sql, sites, transactions, transactions_sql
+from tests.oracle import assert_same_rows
+
+QUERIES = {
+    "land_daily_report_messages": (feeds.land_daily_report_messages, feeds_sql.LAND_DAILY_REPORT_MESSAGES_SQL),
+    "latest_daily_report_per_id": (feeds.latest_daily_report_per_id, feeds_sql.LATEST_DAILY_REPORT_PER_ID_SQL),
+    "land_geo_messages": (feeds.land_geo_messages, feeds_sql.LAND_GEO_MESSAGES_SQL),
+    "relay_post_values": (feeds.relay_post_values, feeds_sql.RELAY_POST_VALUES_SQL),
+    "extract_post_text": (feeds.extract_post_text, feeds_sql.EXTRACT_POST_TEXT_SQL),
+    "split_transaction_fields": (transactions.split_transaction_fields, transactions_sql.SPLIT_TRANSACTION_FIELDS_SQL),
+    "route_flagged_transactions": (transactions.route_flagged_transactions, transactions_sql.ROUTE_FLAGGED_TRANSACTIONS_SQL),
+    "flagged_card_summary": (transactions.flagged_card_summary, transactions_sql.FLAGGED_CARD_SUMMARY_SQL),
+    "plan_json_transfer": (objects.plan_json_transfer, objects_sql.PLAN_JSON_TRANSFER_SQL),
+    "decode_object_events": (objects.decode_object_events, objects_sql.DECODE_OBJECT_EVENTS_SQL),
+    "unnotified_objects": (objects.unnotified_objects, objects_sql.UNNOTIFIED_OBJECTS_SQL),
+    "object_inventory_by_prefix": (objects.object_inventory_by_prefix, objects_sql.OBJECT_INVENTORY_BY_PREFIX_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference(spark, sf_dir, name):
+    job, sql = QUERIES[name]
+    assert_same_rows(job(spark, sf_dir), sf_dir, sql)
