@@ -59,9 +59,13 @@ def secured_options(service_name: str = "kafka", truststore: str | None = None,
     return opts
 
 
-def file_topic(name: str, path: str, pattern: str | None = None, fmt: str = "parquet") -> Topic:
-    """A recorded topic: message-shaped files under the folder ``path``."""
-    return Topic(name=name, format=fmt, path=path, pattern=pattern)
+def file_topic(name: str, path: str, pattern: str | None = None, fmt: str = "parquet",
+               options: Mapping[str, str] | None = None) -> Topic:
+    """A recorded topic: message-shaped files under the folder ``path``.
+
+    ``options`` pass to the file source, for example ``maxFilesPerTrigger``.
+    """
+    return Topic(name=name, format=fmt, path=path, pattern=pattern, options=dict(options or {}))
 
 
 def table_topic(tables_dir: str, table: str, name: str | None = None) -> Topic:
@@ -101,7 +105,7 @@ def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "lates
         opts = kafka_source_options(topic, starting_offsets, fail_on_data_loss,
                                     max_offsets_per_trigger, starting_timestamp)
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.format(topic.format).schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.format(topic.format).schema(MESSAGE_SCHEMA).options(**dict(topic.options))
     if topic.pattern:
         reader = reader.option("pathGlobFilter", topic.pattern)
     if max_files_per_trigger:
