@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +42,7 @@ def _read_drops(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 # Per kind: which keys it converts, and how its files are read.
-CONVERTERS: dict[str, tuple[Callable[[F.Column], F.Column], Callable[[SparkSession, list[str]], DataFrame]]] = {
+CONVERTERS: dict[str, tuple[Callable[[Column], Column], Callable[[SparkSession, list[str]], DataFrame]]] = {
     "daily": (lambda k: k.endswith(".csv"),
               lambda s, p: conversions.read_daily_reports(s, p)),
     "series": (lambda k: F.lit(True),

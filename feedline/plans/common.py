@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.functions import json as fjson
 from feedline.functions import schemas, text
-from feedline.operators.projections import flatten_fields
 
 
 def decode_records(messages: DataFrame, schema: T.StructType, fields: list[str],
@@ -18,11 +17,19 @@ def decode_records(messages: DataFrame, schema: T.StructType, fields: list[str],
 
     One output row per input message: failed payloads give all-null fields.
     ``keep`` carries message columns (such as partition and offset) along.
+
+    The fields come out of a generator (``inline`` over a one-element array),
+    so filters on them stay above it: Catalyst cannot push such a filter
+    below the parse and copy ``from_json`` into it, and each payload is parsed
+    exactly once however many fields a later filter tests.
     """
     keep = list(keep or [])
+    renames = dict(renames or {})
     staged = messages.select(*keep, text.utf8_text("value").alias("_text"))
-    parsed = fjson.parse_json(staged, "_text", schema, on_error, alias="_record", keep=keep)
-    return flatten_fields(parsed, "_record", fields, renames, keep=keep)
+    staged = staged.select(*keep, "_text", fjson.parse_with_corrupt("_text", schema).alias("_parsed"))
+    record = fjson.settle(F.col("_parsed"), F.col("_text"), on_error)
+    flat = F.struct(*[record.getField(f).alias(renames.get(f, f)) for f in fields])
+    return staged.select(*keep, F.inline(F.array(flat)))
 
 
 def decode_cases(spark: SparkSession, messages: DataFrame, on_error: str = "null_row",
@@ -38,6 +45,6 @@ def case_output_schema(spark: SparkSession) -> T.StructType:
     return T.StructType([by_name[n] for n in schemas.CASE_FIELDS])
 
 
-def event_day(col: str = "eventTimeLong") -> F.Column:
+def event_day(col: str = "eventTimeLong") -> Column:
     """UTC calendar date of an epoch-milliseconds column, independent of session time zone."""
     return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400_000)).cast("int"))

@@ -8,7 +8,7 @@ layout: a folder per feed, files at any depth below it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +71,7 @@ def typed_daily_reports(df: DataFrame) -> DataFrame:
         F.col("AdminRegion2").alias("admin_region2"))
 
 
-def field_count(line: F.Column) -> F.Column:
+def field_count(line: Column) -> Column:
     """Number of comma-separated CSV fields in a line: commas outside
     double-quoted segments (quotes escaped by doubling), plus one."""
     unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "q")

@@ -59,3 +59,32 @@ SELECT CASE WHEN j IS NOT NULL AND {_POST_OK} THEN json_extract_string(j, '$.tex
 FROM {_OBJECT_TEXT.format(table="post_messages")}
 WHERE t LIKE '%created_at%'
 """
+
+_COUNT = "CASE WHEN regexp_full_match(trim({c}, ' '), '-?[0-9]+') THEN TRY_CAST(trim({c}, ' ') AS BIGINT) END"
+_DECIMAL = ("CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            "THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END")
+_DATE = ("CASE WHEN regexp_full_match(\"Updated\", '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+         "THEN CAST(try_strptime(\"Updated\", '%m/%d/%Y') AS DATE) END")
+
+
+def _typed(source: str) -> str:
+    counts = zip(["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange", "Recovered", "RecoveredChange"],
+                 ["confirmed", "confirmed_change", "deaths", "deaths_change", "recovered", "recovered_change"])
+    return f"""
+SELECT "ID" AS id, {_DATE} AS report_date,
+       {", ".join(f'{_COUNT.format(c=chr(34) + c + chr(34))} AS {n}' for c, n in counts)},
+       {_DECIMAL.format(c='"Latitude"')} AS latitude, {_DECIMAL.format(c='"Longitude"')} AS longitude,
+       "ISO2" AS iso2, "ISO3" AS iso3, "Country_Region" AS country_region,
+       "AdminRegion1" AS admin_region1, "AdminRegion2" AS admin_region2
+FROM ({source})
+"""
+
+
+TYPE_DAILY_REPORT_MESSAGES_SQL = _typed(LAND_DAILY_REPORT_MESSAGES_SQL)
+
+REPORT_DAILY_TOTALS_SQL = f"""
+SELECT report_date, country_region, count(*) AS n_reports, sum(confirmed) AS confirmed,
+       sum(deaths) AS deaths, sum(recovered) AS recovered
+FROM ({_typed(LATEST_DAILY_REPORT_PER_ID_SQL)})
+GROUP BY report_date, country_region
+"""

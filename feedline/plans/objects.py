@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.events import decode_object_events as decode_events
@@ -75,7 +75,7 @@ def plan_json_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
         "object_key", "matched", "target_key", "collision")
 
 
-def kind_of(key: str = "object_key") -> F.Column:
+def kind_of(key: str = "object_key") -> Column:
     """Which conversion job a landing key feeds: its folder after ``landing/``
     when that is a known kind, ``other`` for any other folder, null outside ``landing/``."""
     folder = F.get(F.split(F.col(key), "/", -1), 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedline.functions.schemas import SITE_SCHEMA
-from feedline.operators.audit import preview
+from feedline.plans.keyed import with_row_count
 from feedline.sinks.keyed import KeyedTable, UpsertResult, read_keyed_table, upsert_stream, upsert_table
 from feedline.sources.tables import read_table, table_path
 
@@ -75,13 +75,7 @@ def site_load_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, LOAD_TABLE))
 
 
-def inspect_table(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
-    """The first ``n`` rows by ``order_by``, each carrying the table's row count."""
-    n_rows = df.count()
-    return preview(df, n, order_by).withColumn("n_rows", F.lit(n_rows).cast("bigint"))
-
-
 def inspect_site_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the keyed site table and preview its 20 lowest site ids."""
     table = KeyedTable(table_path(tables_dir, REGISTRY_TABLE), SITE_KEYS)
-    return inspect_table(read_keyed_table(spark, table).select(*SITE_COLUMNS), ["site_id"])
+    return with_row_count(read_keyed_table(spark, table).select(*SITE_COLUMNS), ["site_id"])

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -148,7 +148,7 @@ def labelled_transactions(messages: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["trans_num"], ["partition", "offset"], ["label", "fields"])
 
 
-def is_test_record(trans_num: str = "trans_num") -> F.Column:
+def is_test_record(trans_num: str = "trans_num") -> Column:
     """The held-out set: transaction numbers ending in 0, 1, 2 or 3."""
     return F.substring(F.col(trans_num), -1, 1).isin("0", "1", "2", "3")
 

@@ -5,7 +5,7 @@ Every reader accepts a declared schema so that production runs skip inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +81,7 @@ def _local_form(path: str) -> str:
     return path
 
 
-def relative_key(path: F.Column, root: str) -> F.Column:
+def relative_key(path: Column, root: str) -> Column:
     """The object key of a file Spark read, relative to ``root``.
 
     Spark reports local files as ``file:/...`` and URL-encodes some characters

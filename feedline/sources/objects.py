@@ -25,15 +25,25 @@ def _relative(base: str, path: str) -> str:
     return path[len(base) + 1:] if path.startswith(base + "/") else path
 
 
-def _lister(root: str):
+# Rows handed back per Arrow batch while listing, so one very large folder
+# streams out of its task instead of being held whole.
+LIST_CHUNK = 50_000
+
+
+def _lister(root: str, chunk: int = LIST_CHUNK):
     # Runs on executors: self-contained, so it pickles by value and needs
     # only pyarrow and pandas there.
+    def frame(keys, sizes, mtimes):
+        return pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
+                             "size": pd.Series(sizes, dtype="int64"),
+                             "mtime_us": pd.Series(mtimes, dtype="Int64")})
+
     def list_folders(batches):
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
         base = base.rstrip("/")
+        keys, sizes, mtimes = [], [], []
         for pdf in batches:
-            keys, sizes, mtimes = [], [], []
             for folder in pdf["folder"]:
                 selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
                 for info in filesystem.get_file_info(selector):
@@ -42,7 +52,11 @@ def _lister(root: str):
                         keys.append(path[len(base) + 1:] if path.startswith(base + "/") else path)
                         sizes.append(info.size)
                         mtimes.append(info.mtime_ns // 1000 if info.mtime_ns is not None else None)
-            yield pd.DataFrame({"object_key": keys, "size": sizes, "mtime_us": mtimes})
+                        if len(keys) >= chunk:
+                            yield frame(keys, sizes, mtimes)
+                            keys, sizes, mtimes = [], [], []
+        if keys:
+            yield frame(keys, sizes, mtimes)
     return list_folders
 
 
@@ -56,6 +70,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     files = [(_relative(base, i.path), i.size, i.mtime_ns // 1000 if i.mtime_ns is not None else None)
              for i in top if i.type == pafs.FileType.File]
     folders = [_relative(base, i.path) for i in top if i.type == pafs.FileType.Directory]
+    # Sub-folders spread over up to the cluster's parallelism in tasks.
     listed = spark.createDataFrame([(f,) for f in folders], "folder string")
     listed = listed.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
     nested = listed.mapInPandas(_lister(root), MANIFEST_SCHEMA)
