@@ -117,19 +117,20 @@ def flagged_card_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CATEGORY_FIELD = 3
 TIME_FIELD = 1
-FEATURE_COLUMNS = ["category", "hour", "state", "log_amount"]
+# Inputs of the fraud model: spending category and hour of day (one-hot) and
+# log amount.  Per-state indicators were tried and lowered held-out accuracy.
+ONE_HOT_FEATURES = ["category", "hour"]
 
 
 def transaction_features(rows: DataFrame) -> DataFrame:
     """Model inputs from the record fields other than the flag and transaction number:
-    spending category, hour of day, state and log amount."""
+    spending category, hour of day and log amount."""
     f = F.col("fields")
     amount = text.strict_decimal(text.field(f, AMOUNT_FIELD))
     when = F.try_to_timestamp(text.field(f, TIME_FIELD), F.lit("yyyy-MM-dd HH:mm:ss"))
     return rows.withColumns({
         "category": F.coalesce(text.field(f, CATEGORY_FIELD), F.lit("")),
         "hour": F.coalesce(F.hour(when).cast("string"), F.lit("")),
-        "state": F.coalesce(text.field(f, 6), F.lit("")),
         "log_amount": F.coalesce(F.log1p(F.greatest(amount, F.lit(0.0))), F.lit(0.0)),
     })
 
@@ -154,17 +155,17 @@ def is_test_record(trans_num: str = "trans_num") -> Column:
 
 
 def fraud_pipeline() -> Pipeline:
-    """One-hot category, hour and state plus log amount into a logistic regression,
+    """One-hot category and hour plus log amount into a logistic regression,
     weighted so the rare fraud class counts as much as the rest."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in ("category", "hour", "state")]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in ("category", "hour", "state")],
-                            outputCols=[f"{c}_vec" for c in ("category", "hour", "state")],
+                for c in ONE_HOT_FEATURES]
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in ONE_HOT_FEATURES],
+                            outputCols=[f"{c}_vec" for c in ONE_HOT_FEATURES],
                             handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["category_vec", "hour_vec", "state_vec", "log_amount"],
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in ONE_HOT_FEATURES] + ["log_amount"],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=100, regParam=0.001)
+                            maxIter=30, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
