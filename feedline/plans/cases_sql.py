@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the case-feed queries return.
+"""DuckDB SQL stating what the case-feed queries return.
 
 Each constant reads the recorded tables as views named after them and is
 compared with the Spark job's result in the tests.  The decoding rules are

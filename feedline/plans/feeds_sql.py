@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the report, geo and post queries return."""
+"""DuckDB SQL stating what the report, geo and post queries return."""
 
 DAILY_REPORT_FIELDS = ["ID", "Updated", "Confirmed", "ConfirmedChange", "Deaths", "DeathsChange",
                        "Recovered", "RecoveredChange", "Latitude", "Longitude", "ISO2", "ISO3",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the object-inventory and notice queries return."""
+"""DuckDB SQL stating what the object-inventory and notice queries return."""
 
 PLAN_JSON_TRANSFER_SQL = """
 SELECT object_key, matched,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the transaction queries return."""
+"""DuckDB SQL stating what the transaction queries return."""
 
 _FIELDS = "(SELECT *, decode(value) AS t, string_split(decode(value), '|') AS f FROM txn_messages)"
 _FLAGGED = ("(len(f) >= 11 AND regexp_full_match(trim(f[11], ' '), '[+-]?[0-9]+') "

@@ -1,7 +1,7 @@
 """Listing an object store (or any file system) into a manifest DataFrame.
 
 Spark's own file listing hides names starting with ``_`` or ``.`` and skips
-empty files, while an object store lists every key.  Here the driver lists one
+empty files, while an object store lists every key.  Here the Spark driver lists one
 level under the prefix; each sub-folder is then listed recursively by a task on
 the executors with ``pyarrow.fs``, so a wide bucket is listed in parallel.
 """

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB query over the same tables that states it."""
 
 from __future__ import annotations
 
@@ -54,4 +54,4 @@ def assert_same_rows(df: DataFrame, sf_dir: str, sql: str, max_shown: int = 5) -
     only_d = list((d - s).elements())[:max_shown]
     assert not only_s and not only_d, (
         f"{sum((s - d).values())} rows only in Spark, e.g. {only_s}; "
-        f"{sum((d - s).values())} rows only in the reference, e.g. {only_d}")
+        f"{sum((d - s).values())} rows only in the SQL result, e.g. {only_d}")

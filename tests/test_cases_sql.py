@@ -1,4 +1,4 @@
-"""Case-feed queries against their reference SQL over the recorded tables."""
+"""Case-feed queries against the DuckDB SQL stating their results over the recorded tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     job, sql = QUERIES[name]
     assert_same_rows(job(spark, sf_dir), sf_dir, sql)

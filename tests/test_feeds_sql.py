@@ -1,4 +1,4 @@
-"""Report, geo, post, transaction, object and site queries against their reference SQL."""
+"""Report, geo, post, transaction, object and site queries against the DuckDB SQL stating their results."""
 
 from __future__ import annotations
 
@@ -26,6 +26,6 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     job, sql = QUERIES[name]
     assert_same_rows(job(spark, sf_dir), sf_dir, sql)
