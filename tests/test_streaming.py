@@ -105,3 +105,29 @@ def test_hourly_counts_across_micro_batches(spark, scratch):
         hour = dt.datetime(1970, 1, 1) + dt.timedelta(hours=rec["eventTimeLong"] // 3_600_000)
         groups.setdefault((rec["country_code"], hour), []).append(rec["confirmed"])
     assert got == {k: (len(v), max(v)) for k, v in groups.items()}
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch):
+    rows = _messages()
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, rows, src, 3)
+    topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
+    lookup = spark.createDataFrame([("aa", "Name A"), ("aa", "Name A2")], "country_code string, country_name string")
+    table = cases.enriched_case_table(os.path.join(scratch, "table"), buckets=4)
+    ck = os.path.join(scratch, "ck")
+    rejected = []
+    drain(cases.enrich_to_table(spark, topic, lookup, table, ck, drain=True,
+                                on_result=lambda batch_id, r: rejected.append(r.n_rejected)))
+    before = sorted(map(tuple, read_keyed_table(spark, table).collect()), key=repr)
+    # Forget the last committed batch, as after a crash before its commit.
+    commits = sorted(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(os.path.join(ck, "commits", name)):
+            os.remove(os.path.join(ck, "commits", name))
+    drain(cases.enrich_to_table(spark, topic, lookup, table, ck, drain=True))
+    after = sorted(map(tuple, read_keyed_table(spark, table).collect()), key=repr)
+    assert after == before
+    places = {(r[0], r[1]) for r in before}
+    assert len(places) == len(before)
+    assert sum(rejected) == sum(1 for r in rows if bytes(r[1]).startswith(b'{"location":"broken'))
