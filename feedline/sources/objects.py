@@ -1,9 +1,10 @@
 """Listing an object store (or any file system) into a manifest DataFrame.
 
 Spark's own file listing hides names starting with ``_`` or ``.`` and skips
-empty files, while an object store lists every key.  Here the Spark driver lists one
-level under the prefix; each sub-folder is then listed recursively by a task on
-the executors with ``pyarrow.fs``, so a wide bucket is listed in parallel.
+empty files, while an object store lists every key.  Here listing runs on the
+executors with ``pyarrow.fs``: one task lists the first level under the prefix,
+then each sub-folder is listed recursively by a task of its own, so a wide
+bucket is listed in parallel and no listing passes through the Spark driver.
 """
 
 from __future__ import annotations
@@ -15,16 +16,6 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = "object_key string, size long, mtime_us long"
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    return filesystem, base.rstrip("/")
-
-
-def _relative(base: str, path: str) -> str:
-    return path[len(base) + 1:] if path.startswith(base + "/") else path
-
-
 # Rows handed back per Arrow batch while listing, so one very large folder
 # streams out of its task instead of being held whole.
 LIST_CHUNK = 50_000
@@ -60,21 +51,57 @@ def _lister(root: str, chunk: int = LIST_CHUNK):
     return list_folders
 
 
+def _top_level(root: str, start: str, chunk: int = LIST_CHUNK):
+    # Runs on an executor: one level under the start folder, files and sub-folders.
+    def list_level(batches):
+        from pyarrow import fs as pafs
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        base = base.rstrip("/")
+        for _pdf in batches:
+            keys, sizes, mtimes, is_dir = [], [], [], []
+            selector = pafs.FileSelector(start, recursive=False, allow_not_found=True)
+            for info in filesystem.get_file_info(selector):
+                if info.type not in (pafs.FileType.File, pafs.FileType.Directory):
+                    continue
+                path = info.path
+                keys.append(path[len(base) + 1:] if path.startswith(base + "/") else path)
+                directory = info.type == pafs.FileType.Directory
+                is_dir.append(directory)
+                sizes.append(None if directory else info.size)
+                mtimes.append(None if directory or info.mtime_ns is None else info.mtime_ns // 1000)
+                if len(keys) >= chunk:
+                    yield pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
+                                        "size": pd.Series(sizes, dtype="Int64"),
+                                        "mtime_us": pd.Series(mtimes, dtype="Int64"),
+                                        "is_dir": pd.Series(is_dir, dtype=bool)})
+                    keys, sizes, mtimes, is_dir = [], [], [], []
+            if keys:
+                yield pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
+                                    "size": pd.Series(sizes, dtype="Int64"),
+                                    "mtime_us": pd.Series(mtimes, dtype="Int64"),
+                                    "is_dir": pd.Series(is_dir, dtype=bool)})
+    return list_level
+
+
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every object under ``root/prefix`` at any depth: ``object_key`` (relative to
-    ``root``, unencoded), ``size`` in bytes and ``last_modified``."""
+    ``root``, unencoded), ``size`` in bytes and ``last_modified``.
+
+    Nothing is listed on the Spark driver: one task lists the first level,
+    then its sub-folders are spread over tasks that list them recursively.
+    """
     from pyarrow import fs as pafs
-    filesystem, base = _filesystem(root)
+    base = pafs.FileSystem.from_uri(root)[1]
+    base = base.rstrip("/")
     start = f"{base}/{prefix.strip('/')}" if prefix.strip("/") else base
-    top = filesystem.get_file_info(pafs.FileSelector(start, recursive=False, allow_not_found=True))
-    files = [(_relative(base, i.path), i.size, i.mtime_ns // 1000 if i.mtime_ns is not None else None)
-             for i in top if i.type == pafs.FileType.File]
-    folders = [_relative(base, i.path) for i in top if i.type == pafs.FileType.Directory]
+    seed = spark.range(1).select(F.lit(start).alias("start"))
+    level = seed.mapInPandas(_top_level(root, start),
+                             "object_key string, size long, mtime_us long, is_dir boolean").checkpoint()
+    shallow = level.filter(~F.col("is_dir")).select("object_key", "size", "mtime_us")
+    folders = level.filter(F.col("is_dir")).select(F.col("object_key").alias("folder"))
     # Sub-folders spread over up to the cluster's parallelism in tasks.
-    listed = spark.createDataFrame([(f,) for f in folders], "folder string")
-    listed = listed.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
-    nested = listed.mapInPandas(_lister(root), MANIFEST_SCHEMA)
-    shallow = spark.createDataFrame(files, MANIFEST_SCHEMA)
+    folders = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
+    nested = folders.mapInPandas(_lister(root), MANIFEST_SCHEMA)
     manifest = shallow.unionByName(nested)
     if prefix:
         manifest = manifest.filter(F.col("object_key").startswith(prefix))
