@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from feedline.functions import json as fjson
 from feedline.functions import schemas, text
 from feedline.functions.stamps import stamp_epoch
+from feedline.operators.enrich import bounded_broadcast
 from feedline.operators.projections import drop_null_rows, rename_columns, select_columns
 from feedline.sinks.files import append_parquet, write_orc
 from feedline.sinks.topics import write_topic
@@ -83,14 +85,28 @@ def report_lines(spark: SparkSession, source: str, root: str, pattern: str = "*.
     (relative to ``root``), ``line_number`` (from 1, header included) and ``line``
     without its ending.
 
-    Line numbers need each file in order, so every file is read whole by one
-    task; landed report files are bounded by the day they cover.
+    Files are read by the splittable text reader, so a large file is spread over
+    many tasks.  Each split numbers its own lines in read order; a small table
+    of line counts per split (one row per split) then gives every split the
+    number of lines before it in its file.  The lines are checkpointed first so
+    the numbering is computed from one read.
     """
-    files = read_text(spark, source, pattern=pattern, recursive=True, whole_file=True)
-    files = files.select(relative_key(F.col("_metadata.file_path"), root).alias("object_key"), "value")
-    lines = files.select("object_key", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_number"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
+    lines = (read_text(spark, source, pattern=pattern, recursive=True)
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_row"),
+                     F.col("value").alias("line"))
+             .checkpoint())
+    splits = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
+                                                  F.count("*").alias("_n"))
+    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
+    numbered = lines.join(bounded_broadcast(splits.select("_path", "_block", "_first", "_before")),
+                          ["_path", "_block"])
+    return numbered.select(
+        relative_key(F.col("_path"), root).alias("object_key"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_number"),
+        "line")
 
 
 def classify_report_lines(lines: DataFrame) -> DataFrame:
@@ -121,7 +137,7 @@ def quarantine_daily_reports(spark: SparkSession, source: str, root: str, target
     ``quarantine`` with ``object_key``, ``line_number``, ``line`` and ``reason``.
     Returns the quarantine rows.
     """
-    lines = classify_report_lines(report_lines(spark, source, root)).checkpoint()
+    lines = classify_report_lines(report_lines(spark, source, root))
     parsed = F.from_csv(F.col("line"), schemas.DAILY_REPORT_SCHEMA.simpleString(),
                         {"escape": '"', "mode": "PERMISSIVE"})
     good = lines.filter(F.col("reason").isNull()).select(parsed.alias("r")).select("r.*")

@@ -98,3 +98,22 @@ def test_reverse_geo_bad_line_is_all_null(spark, scratch):
         assert "already exists" in str(exc).lower()
     else:
         raise AssertionError("an existing ORC target was overwritten")
+
+
+def test_line_numbers_survive_split_files(spark, scratch):
+    root = os.path.join(scratch, "bucket")
+    lines = [HEADER] + [f"{i},01/31/2026,{i},0,0,0,0,0,1.0,2.0,AA,AAA,Land,R1,R2" for i in range(300)]
+    lines[123] = "broken,line"
+    _write(os.path.join(root, "landing/daily/d1/big.csv"), "\r\n".join(lines) + "\r\n")
+    _write(os.path.join(root, "landing/daily/d2/small.csv"), HEADER + "\nshort,row\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = conversions.report_lines(spark, os.path.join(root, "landing/daily"), root)
+        assert got.rdd.getNumPartitions() > 3
+        rows = {(r.object_key, r.line_number): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = {("landing/daily/d1/big.csv", n): line for n, line in enumerate(lines, start=1)}
+    expected.update({("landing/daily/d2/small.csv", 1): HEADER, ("landing/daily/d2/small.csv", 2): "short,row"})
+    assert rows == expected

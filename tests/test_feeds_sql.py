@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedline.plans import feeds, feeds_sql, objects, objects_sql, sites, transactions, transactions_sql
+from feedline.plans import feeds, feeds_sql, objects, objects_sql, transactions, transactions_sql
 from tests.oracle import assert_same_rows
 
 QUERIES = {
