@@ -101,6 +101,12 @@ SITE_SCHEMA = T.StructType([
 ])
 
 
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` changes
+    the schema in place)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
+
+
 def schema_from_sample(spark: SparkSession, sample: str) -> T.StructType:
     """Infer a record schema from one sample JSON document.
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedline.functions import schemas
+from feedline.functions.schemas import with_field
 from feedline.functions.stamps import stamp_epoch
 from feedline.plans import conversions
 from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
@@ -106,7 +107,7 @@ def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, inventory:
 
 def arrival_report(spark: SparkSession, output: str) -> DataFrame:
     """The notified keys over all micro-batches: one row per key."""
-    per_batch = spark.read.schema(ARRIVAL_SCHEMA.add("batch_id", T.LongType())).parquet(f"{output}/arrivals")
+    per_batch = spark.read.schema(with_field(ARRIVAL_SCHEMA, "batch_id", T.LongType())).parquet(f"{output}/arrivals")
     return per_batch.groupBy("object_key").agg(
         F.min("uri").alias("uri"),
         F.sum("n_notices").alias("n_notices"),

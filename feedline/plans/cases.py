@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedline.functions import json as fjson
 from feedline.functions import schemas, text
+from feedline.functions.schemas import with_field
 from feedline.functions.stamps import stamp_timestamp
 from feedline.operators.audit import offsets_per_partition, sample_deliveries
 from feedline.operators.dedupe import DELIVERY_KEY, dedupe_deliveries
@@ -102,9 +103,9 @@ def _land_and_read(spark: SparkSession, tables_dir: str, name: str, **flags) ->
     drain(q)
     schema = case_output_schema(spark)
     if flags.get("ingest_time"):
-        schema = schema.add("insert_timestamp", T.TimestampType())
+        schema = with_field(schema, "insert_timestamp", T.TimestampType())
     if flags.get("by_day"):
-        schema = schema.add("event_day", T.DateType())
+        schema = with_field(schema, "event_day", T.DateType())
     return spark.read.schema(schema).parquet(f"{run}/landed")
 
 
@@ -188,7 +189,7 @@ def quarantine_case_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "quarantine_case_payloads")
     drain(land_with_quarantine(spark, case_topic(tables_dir), f"{run}/landed", f"{run}/quarantine",
                                f"{run}/checkpoint", starting_offsets="earliest", drain=True))
-    schema = QUARANTINE_SCHEMA.add("batch_id", T.LongType())
+    schema = with_field(QUARANTINE_SCHEMA, "batch_id", T.LongType())
     return spark.read.schema(schema).parquet(f"{run}/quarantine").drop("batch_id")
 
 
@@ -282,7 +283,7 @@ def enrich_with_refreshing_lookup(spark: SparkSession, tables_dir: str) -> DataF
     path = table_path(tables_dir, LOOKUP_TABLE)
     drain(enrich_with_fresh_lookup(spark, case_topic(tables_dir), lambda s: s.read.parquet(path),
                                    f"{run}/enriched", f"{run}/checkpoint", "earliest", drain=True))
-    schema = ENRICHED_SCHEMA.add("batch_id", T.LongType())
+    schema = with_field(ENRICHED_SCHEMA, "batch_id", T.LongType())
     return spark.read.schema(schema).parquet(f"{run}/enriched").drop("batch_id")
 
 

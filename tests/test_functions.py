@@ -113,3 +113,10 @@ def test_decode_object_events(spark):
     rows = decode_object_events(df, keep=["event_id"]).collect()
     assert [(r.event_id, r.record_index, r.object_key, r.uri) for r in rows] == [
         (1, 0, "a b=c.json", "s3a://bk/a b=c.json"), (1, 1, "dü.csv", "s3a://bk/dü.csv")]
+
+
+def test_with_field_copies_the_schema():
+    from feedline.functions.schemas import with_field
+    base = T.StructType([T.StructField("a", T.StringType())])
+    wider = with_field(base, "b", T.LongType())
+    assert base.fieldNames() == ["a"] and wider.fieldNames() == ["a", "b"]
