@@ -32,6 +32,7 @@ from feedline.sinks.topics import write_topic
 from feedline.sources.tables import read_table, table_path
 from feedline.sources.topics import Topic, file_topic, read_topic, read_topic_batch, table_topic
 from feedline.streaming.controls import LANDING_INTERVAL, drain
+from feedline.streaming.dedupe import first_deliveries
 
 CASE_TABLE = "case_messages"
 LOOKUP_TABLE = "country_lookup"
@@ -418,21 +419,28 @@ def dedupe_case_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_stream(spark: SparkSession, source: Topic, target: str, checkpoint: str,
-                  starting_offsets: str = "latest", retention: str | None = None,
-                  interval: str | None = None, drain: bool = False) -> StreamingQuery:
+                  starting_offsets: str = "latest", method: str = "ranges",
+                  retention: str | None = None, interval: str | None = None,
+                  drain: bool = False) -> StreamingQuery:
     """Drop repeated deliveries before landing, with the seen keys kept in the
     checkpoint's state store.
 
-    Without ``retention`` every key is remembered, which is exact for any
-    arrival order.  With ``retention`` (an interval on broker time) state older
-    than that is dropped; use it when redeliveries are known to come within
-    that span of the original, as they do on a broker, to bound the state.
+    ``ranges`` (the default) keeps the seen offsets of each partition as sorted
+    ranges per block of offsets: exact for any arrival order, and its state
+    grows with the number of gaps rather than with the number of records.
+    ``keys`` keeps every delivery key (Spark's ``dropDuplicates``); with
+    ``retention`` (an interval of broker time) keys older than that are
+    forgotten, which is exact when redeliveries come within that span.
     """
     msgs = read_topic(spark, source, starting_offsets)
-    if retention:
+    if method == "ranges":
+        unique = first_deliveries(msgs)
+    elif method == "keys" and retention:
         unique = msgs.withWatermark("timestamp", retention).dropDuplicates([*DELIVERY_KEY, "timestamp"])
-    else:
+    elif method == "keys":
         unique = msgs.dropDuplicates(DELIVERY_KEY)
+    else:
+        raise ValueError(f"unknown dedupe method {method!r}")
     return write_parquet_stream(unique, target, checkpoint, interval, drain)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.functions.schemas import MESSAGE_SCHEMA
@@ -72,18 +73,27 @@ def test_landing_stream_equals_batch_and_survives_restart(spark, scratch):
     assert len(landed) == len(rows)
 
 
-def test_stream_dedupe_across_micro_batches(spark, scratch):
+@pytest.mark.parametrize("method", ["ranges", "keys"])
+def test_stream_dedupe_across_micro_batches(spark, scratch, method):
     rows = _messages()
+    rows += [(None, bytearray(b"late copy"), "cases", 1, 70_000, BASE, 0)] * 2
+    rows += [(None, bytearray(b"far offset"), "cases", 1, 10_000_000, BASE, 0)]
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
     _write_files(spark, rows, src, 4)
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     out = os.path.join(scratch, "out")
-    q = drain(cases.dedupe_stream(spark, topic, out, os.path.join(scratch, "ck"), drain=True))
+    q = drain(cases.dedupe_stream(spark, topic, out, os.path.join(scratch, "ck"), method=method, drain=True))
     assert len(q.recentProgress) >= 4
     got = spark.read.schema(MESSAGE_SCHEMA).parquet(out)
-    assert got.count() == len({r[4] for r in rows})
+    assert got.count() == len({(r[3], r[4]) for r in rows})
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
+    more = os.path.join(scratch, "more")
+    os.makedirs(more)
+    _write_files(spark, rows[:10] + [(None, bytearray(b"new"), "cases", 2, 99, BASE, 0)], more, 1)
+    os.replace(os.path.join(more, "m000.parquet"), os.path.join(src, "m900.parquet"))
+    drain(cases.dedupe_stream(spark, topic, out, os.path.join(scratch, "ck"), method=method, drain=True))
+    assert spark.read.schema(MESSAGE_SCHEMA).parquet(out).count() == got.count() + 1
 
 
 def test_hourly_counts_across_micro_batches(spark, scratch):
