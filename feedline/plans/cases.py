@@ -231,7 +231,7 @@ def enriched_case_table(path: str, buckets: int = 64) -> KeyedTable:
 def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table: KeyedTable,
                     checkpoint: str, starting_offsets: str = "latest",
                     interval: str | None = None, drain: bool = False,
-                    on_result=None) -> StreamingQuery:
+                    on_result=None, log: str | None = None) -> StreamingQuery:
     """Upsert the latest enriched figures per (country_code, location).
 
     Rows with a null key part are rejected and counted (see ``on_result``).  A
@@ -243,7 +243,7 @@ def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table
                           keep=["timestamp", "partition", "offset"], extra_fields=["eventTimeLong"])
     rows = rows.withColumnRenamed("timestamp", "broker_time")
     return upsert_stream(rows, table, checkpoint, ENRICHED_ORDER, "if_not_older",
-                         interval, drain, on_result)
+                         interval, drain, on_result, log)
 
 
 def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +251,8 @@ def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "upsert_enriched_cases")
     table = enriched_case_table(f"{run}/table")
     drain(enrich_to_table(spark, case_topic(tables_dir), _lookup(spark, tables_dir), table,
-                          f"{run}/checkpoint", starting_offsets="earliest", drain=True))
+                          f"{run}/checkpoint", starting_offsets="earliest", drain=True,
+                          log=f"{run}/upsert_log"))
     return read_keyed_table(spark, table).select(
         "country_code", "location", "country_name", "latitude", "longitude", "confirmed",
         "dead", "eventTimeLong")

@@ -33,7 +33,7 @@ def load_sites(spark: SparkSession, loads: DataFrame, table: KeyedTable) -> Upse
 def stream_site_loads(spark: SparkSession, source_dir: str, table: KeyedTable, checkpoint: str,
                       pattern: str | None = None, max_files_per_trigger: int | None = None,
                       interval: str | None = None, drain: bool = False,
-                      on_result=None) -> StreamingQuery:
+                      on_result=None, log: str | None = None) -> StreamingQuery:
     """Apply site loads arriving as Parquet files to the keyed site table.
 
     Each micro-batch is reduced to one row per id, which replaces the stored
@@ -46,7 +46,7 @@ def stream_site_loads(spark: SparkSession, source_dir: str, table: KeyedTable, c
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     loads = reader.parquet(source_dir)
     return upsert_stream(loads, table, checkpoint, SITE_ORDER, "if_not_older",
-                         interval, drain, on_result)
+                         interval, drain, on_result, log)
 
 
 def load_outcomes(registry: DataFrame, loads: DataFrame) -> DataFrame:

@@ -141,3 +141,96 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     places = {(r[0], r[1]) for r in before}
     assert len(places) == len(before)
     assert sum(rejected) == sum(1 for r in rows if bytes(r[1]).startswith(b'{"location":"broken'))
+
+
+def _notice_file(spark, folder, name, rows):
+    df = spark.createDataFrame(rows, "event_id long, received_at timestamp, body string")
+    tmp = os.path.join(folder, "_tmp_" + name)
+    df.coalesce(1).write.parquet(tmp)
+    part = [n for n in os.listdir(tmp) if n.endswith(".parquet")][0]
+    os.replace(os.path.join(tmp, part), os.path.join(folder, name))
+
+
+def _notice(event_id, key):
+    body = json.dumps({"Records": [{"s3": {"bucket": {"name": "bk"}, "object": {"key": key}}}]})
+    return (event_id, BASE + dt.timedelta(minutes=event_id), body)
+
+
+def test_arrivals_convert_each_object_once_across_restarts(spark, scratch):
+    from feedline.plans import arrivals
+    bucket = os.path.join(scratch, "bk")
+    files = {"landing/drops/d1/a.csv": "1,alpha\n2,\n", "landing/drops/d1/b.csv": "3,gamma\n",
+             "landing/misc/x.txt": "other"}
+    for key, body in files.items():
+        os.makedirs(os.path.dirname(os.path.join(bucket, key)), exist_ok=True)
+        with open(os.path.join(bucket, key), "w") as fh:
+            fh.write(body)
+    inventory = spark.createDataFrame([(k,) for k in files], "object_key string")
+    notices_dir = os.path.join(scratch, "notices")
+    os.makedirs(notices_dir)
+    # Arrival notices made up for the test; one names an object that does not exist.
+    _notice_file(spark, notices_dir, "n1.parquet", [_notice(1, "landing/drops/d1/a.csv"),
+                                                    _notice(2, "landing/drops/d1/missing.csv")])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = (spark.readStream.schema("event_id long, received_at timestamp, body string")
+                  .option("pathGlobFilter", "*.parquet").parquet(notices_dir))
+        drain(arrivals.ingest_on_arrival_stream(spark, stream, inventory, bucket, out, ck, bucket="bk",
+                                                drain=True))
+    run()
+    _notice_file(spark, notices_dir, "n2.parquet", [_notice(3, "landing/drops/d1/a.csv"),
+                                                    _notice(4, "landing/drops/d1/b.csv"),
+                                                    _notice(5, "landing/misc/x.txt")])
+    run()
+    converted = sorted((r.object_key, r.text or "") for r in spark.read.parquet(os.path.join(out, "drops")).collect())
+    assert converted == [("landing/drops/d1/a.csv", ""), ("landing/drops/d1/a.csv", "alpha"),
+                         ("landing/drops/d1/b.csv", "gamma")]
+    report = {r.object_key: (r.n_notices, r.exists, r.kind) for r in arrivals.arrival_report(spark, out).collect()}
+    assert report == {"landing/drops/d1/a.csv": (2, True, "drops"), "landing/drops/d1/b.csv": (1, True, "drops"),
+                      "landing/drops/d1/missing.csv": (1, False, "drops"), "landing/misc/x.txt": (1, True, "other")}
+
+
+def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
+    rows = _messages()
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, rows, src, 2)
+    table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"), 4)
+    topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
+    ck = os.path.join(scratch, "ck")
+    drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
+    late_ms = int((BASE - dt.timedelta(days=5)).timestamp() * 1000)
+    extra = rows[:5] + [(None, bytearray(_case("aa", "late place", late_ms, 999).encode()), "cases", 0, 500,
+                         BASE + dt.timedelta(days=1), 0)]
+    more = os.path.join(scratch, "more")
+    os.makedirs(more)
+    _write_files(spark, extra, more, 1)
+    os.replace(os.path.join(more, "m000.parquet"), os.path.join(src, "m900.parquet"))
+    drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
+    got = {(r.country_code, r.window_start): (r.n_records, r.max_confirmed)
+           for r in read_keyed_table(spark, table).collect()}
+    groups: dict = {}
+    for offset, value in {(r[3], r[4]): bytes(r[1]) for r in rows + extra}.items():
+        if value.startswith(b'{"location":"broken'):
+            continue
+        rec = json.loads(value)
+        hour = dt.datetime(1970, 1, 1) + dt.timedelta(hours=rec["eventTimeLong"] // 3_600_000)
+        groups.setdefault((rec["country_code"], hour), []).append(rec["confirmed"])
+    assert got == {k: (len(v), max(v)) for k, v in groups.items()}
+
+
+def test_text_drops_restart_reads_only_new_files(spark, scratch):
+    from feedline.plans import conversions
+    src = os.path.join(scratch, "drops", "d1")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write('1,"one, with comma"\n2,\n')
+    topic = file_topic("drops", os.path.join(scratch, "topic"))
+    ck = os.path.join(scratch, "ck")
+    drain(conversions.publish_drops(spark, os.path.join(scratch, "drops", "*"), topic, ck, drain=True))
+    with open(os.path.join(src, "b.csv"), "w") as fh:
+        fh.write('3,"say ""hi"""\n')
+    drain(conversions.publish_drops(spark, os.path.join(scratch, "drops", "*"), topic, ck, drain=True))
+    got = sorted((r.value or "") for r in spark.read.schema("value string").parquet(topic.path).collect())
+    assert got == ["", "one, with comma", 'say "hi"']
