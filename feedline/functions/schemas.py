@@ -107,13 +107,19 @@ def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.Stru
     return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
 
 
+_INFERRED: dict[str, str] = {}
+
+
 def schema_from_sample(spark: SparkSession, sample: str) -> T.StructType:
     """Infer a record schema from one sample JSON document.
 
-    Inference runs as a one-row Spark job with ``schema_of_json``.  A sample that
+    Inference runs as a one-row Spark job with ``schema_of_json``; the result
+    depends only on the sample, so it is remembered per sample.  A sample that
     is an array gives the schema of its elements.
     """
-    ddl = spark.range(1).select(F.schema_of_json(F.lit(sample))).first()[0]
+    if sample not in _INFERRED:
+        _INFERRED[sample] = spark.range(1).select(F.schema_of_json(F.lit(sample))).first()[0]
+    ddl = _INFERRED[sample]
     inferred = T.DataType.fromDDL(ddl)
     if isinstance(inferred, T.ArrayType):
         inferred = inferred.elementType

@@ -31,7 +31,7 @@ from feedline.sinks.keyed import KeyedTable, read_keyed_table, upsert_stream
 from feedline.sinks.topics import write_topic
 from feedline.sources.tables import read_table, table_path
 from feedline.sources.topics import Topic, file_topic, read_topic, read_topic_batch, table_topic
-from feedline.streaming.controls import LANDING_INTERVAL, drain
+from feedline.streaming.controls import LANDING_INTERVAL, drain, with_checkpoint, with_trigger
 from feedline.streaming.dedupe import first_deliveries
 
 CASE_TABLE = "case_messages"
@@ -180,7 +180,6 @@ def land_with_quarantine(spark: SparkSession, source: Topic, good_path: str, qua
         finally:
             batch.unpersist()
 
-    from feedline.streaming.controls import with_checkpoint, with_trigger
     writer = split.writeStream.foreachBatch(write_batch)
     return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()
 
@@ -274,7 +273,6 @@ def enrich_with_fresh_lookup(spark: SparkSession, source: Topic,
         out = enrich(batch, lookup, "country_code", ["country_name"]).select(*ENRICHED_FIELDS)
         out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    from feedline.streaming.controls import with_checkpoint, with_trigger
     writer = cases.writeStream.foreachBatch(write_batch)
     return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()
 

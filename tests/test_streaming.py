@@ -234,3 +234,18 @@ def test_text_drops_restart_reads_only_new_files(spark, scratch):
     drain(conversions.publish_drops(spark, os.path.join(scratch, "drops", "*"), topic, ck, drain=True))
     got = sorted((r.value or "") for r in spark.read.schema("value string").parquet(topic.path).collect())
     assert got == ["", "one, with comma", 'say "hi"']
+
+
+def test_quarantine_and_landing_partition_the_records(spark, sf_dir, scratch):
+    topic = cases.case_topic(sf_dir)
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    drain(cases.land_with_quarantine(spark, topic, good, bad, os.path.join(scratch, "ck"), "earliest", drain=True))
+    landed = spark.read.parquet(good).drop("batch_id")
+    quarantined = spark.read.parquet(bad).drop("batch_id")
+    everything = decode_cases(spark, read_topic_batch(spark, topic))
+    fields = everything.columns
+    assert landed.count() + quarantined.count() == everything.count()
+    assert landed.exceptAll(everything).count() == 0
+    left_out = everything.exceptAll(landed)
+    assert left_out.count() == quarantined.count()
+    assert left_out.filter(" OR ".join(f"`{c}` IS NOT NULL" for c in fields)).count() == 0
