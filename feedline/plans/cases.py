@@ -248,7 +248,7 @@ def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table
 def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment upsert over the case topic; return the keyed table."""
     run = run_dir(spark, "upsert_enriched_cases")
-    table = enriched_case_table(f"{run}/table")
+    table = enriched_case_table(f"{run}/table", buckets=16)
     drain(enrich_to_table(spark, case_topic(tables_dir), _lookup(spark, tables_dir), table,
                           f"{run}/checkpoint", starting_offsets="earliest", drain=True,
                           log=f"{run}/upsert_log"))
