@@ -249,3 +249,30 @@ def test_quarantine_and_landing_partition_the_records(spark, sf_dir, scratch):
     left_out = everything.exceptAll(landed)
     assert left_out.count() == quarantined.count()
     assert left_out.filter(" OR ".join(f"`{c}` IS NOT NULL" for c in fields)).count() == 0
+
+
+def test_refreshing_lookup_is_seen_from_the_next_batch(spark, scratch):
+    rows = _messages()
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, rows[:20], src, 1)
+    lookup_path = os.path.join(scratch, "lookup")
+    spark.createDataFrame([("aa", "Old name")], "country_code string, country_name string") \
+        .write.mode("overwrite").parquet(lookup_path)
+    topic = file_topic("cases", src)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run():
+        drain(cases.enrich_with_fresh_lookup(spark, topic, lambda s: s.read.parquet(lookup_path), out, ck,
+                                             drain=True))
+    run()
+    spark.createDataFrame([("aa", "New name")], "country_code string, country_name string") \
+        .write.mode("overwrite").parquet(lookup_path)
+    more = os.path.join(scratch, "more")
+    os.makedirs(more)
+    _write_files(spark, rows[20:], more, 1)
+    os.replace(os.path.join(more, "m000.parquet"), os.path.join(src, "m900.parquet"))
+    run()
+    got = spark.read.parquet(out).filter("country_code = 'aa'").groupBy("batch_id").agg(
+        F.collect_set("country_name").alias("names")).collect()
+    assert {r.batch_id: sorted(r.names) for r in got} == {0: ["Old name"], 1: ["New name"]}
