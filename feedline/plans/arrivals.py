@@ -27,6 +27,7 @@ from feedline.plans import conversions
 from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
 from feedline.sources.files import read_csv, relative_key
 from feedline.streaming.controls import with_checkpoint, with_trigger
+from feedline.session import materialize
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -78,7 +79,7 @@ def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, inventory:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        summary = arrivals(notified_objects(batch), keys_only, bucket).checkpoint()
+        summary = materialize(arrivals(notified_objects(batch), keys_only, bucket))
         summary.write.mode("overwrite").parquet(f"{output}/arrivals/batch_id={batch_id}")
         todo = summary.filter(F.col("exists") & F.col("kind").isin(*CONVERTERS))
         done = _ledger(s, f"{output}/converted")

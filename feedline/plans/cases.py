@@ -141,13 +141,13 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def split_case_payloads(spark: SparkSession, messages: DataFrame) -> DataFrame:
+def split_payloads(messages: DataFrame, schema: T.StructType, fields: list[str],
+                   renames: dict[str, str] | None = None) -> DataFrame:
     """Each message decoded, with ``reason`` set when it cannot be landed.
 
     Carries ``partition``, ``offset``, ``payload`` (the value as text), ``reason``
-    and the twelve case fields (null for quarantined rows).
+    and the record ``fields`` (null for quarantined rows).
     """
-    schema = schemas.case_schema(spark)
     staged = messages.select(
         "partition", "offset", F.col("value").alias("_bytes"),
         text.utf8_text("value").alias("payload"))
@@ -156,24 +156,36 @@ def split_case_payloads(spark: SparkSession, messages: DataFrame) -> DataFrame:
         "partition", "offset", "payload",
         fjson.failure_reason("_bytes", "payload", F.col("_parsed")).alias("reason"),
         fjson.settle(F.col("_parsed"), F.col("payload"), "null_row").alias("_record"))
-    return flatten_fields(settled, "_record", schemas.CASE_FIELDS,
+    return flatten_fields(settled, "_record", fields, renames,
                           keep=["partition", "offset", "payload", "reason"])
 
 
+def split_case_payloads(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Case messages decoded, with ``reason`` set for those that cannot be landed."""
+    return split_payloads(messages, schemas.case_schema(spark), schemas.CASE_FIELDS)
+
+
 def land_with_quarantine(spark: SparkSession, source: Topic, good_path: str, quarantine_path: str,
                          checkpoint: str, starting_offsets: str = "latest",
-                         interval: str | None = LANDING_INTERVAL, drain: bool = False) -> StreamingQuery:
-    """Land decodable case records and set the others aside with a reason.
-
-    Each micro-batch writes both outputs into folders named after its batch id,
-    replacing them on a replay, so a restart neither loses nor repeats rows.
+                         interval: str | None = LANDING_INTERVAL, drain: bool = False,
+                         schema: T.StructType | None = None, fields: list[str] | None = None,
+                         renames: dict[str, str] | None = None) -> StreamingQuery:
+    """Land decodable records and set the others aside with a reason.
+
+    Case records by default; pass ``schema``, ``fields`` and ``renames`` for
+    another feed.  Each micro-batch writes both outputs into folders named after
+    its batch id, replacing them on a replay, so a restart neither loses nor
+    repeats rows.
     """
-    split = split_case_payloads(spark, read_topic(spark, source, starting_offsets))
+    schema = schema or schemas.case_schema(spark)
+    fields = fields or schemas.CASE_FIELDS
+    out_fields = [(renames or {}).get(f, f) for f in fields]
+    split = split_payloads(read_topic(spark, source, starting_offsets), schema, fields, renames)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            good = batch.filter(F.col("reason").isNull()).select(*schemas.CASE_FIELDS)
+            good = batch.filter(F.col("reason").isNull()).select(*out_fields)
             good.write.mode("overwrite").parquet(f"{good_path}/batch_id={batch_id}")
             bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")

@@ -24,6 +24,7 @@ from feedline.sinks.topics import write_topic
 from feedline.sources.files import (
     read_csv, read_csv_stream, read_json, read_json_multiline, read_text, relative_key)
 from feedline.sources.topics import Topic
+from feedline.session import materialize
 
 REPORT_COUNT_FIELDS = ["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange", "Recovered",
                        "RecoveredChange"]
@@ -95,8 +96,8 @@ def report_lines(spark: SparkSession, source: str, root: str, pattern: str = "*.
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_row"),
-                     F.col("value").alias("line"))
-             .checkpoint())
+                     F.col("value").alias("line")))
+    lines = materialize(lines)
     splits = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
                                                   F.count("*").alias("_n"))
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -88,3 +88,11 @@ SELECT report_date, country_region, count(*) AS n_reports, sum(confirmed) AS con
 FROM ({_typed(LATEST_DAILY_REPORT_PER_ID_SQL)})
 GROUP BY report_date, country_region
 """
+
+QUARANTINE_GEO_PAYLOADS_SQL = f"""
+SELECT "partition", "offset", t AS payload,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN octet_length(value) = 0 THEN 'empty'
+            ELSE 'malformed' END AS reason
+FROM {_OBJECT_TEXT.format(table="geo_messages")}
+WHERE j IS NULL
+"""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline.functions import text
 from feedline.operators.dedupe import DELIVERY_KEY, dedupe_deliveries
 from feedline.operators.latest import latest_per_key
-from feedline.session import run_dir
+from feedline.session import materialize, run_dir
 from feedline.sinks.topics import write_topic
 from feedline.sources.topics import Topic, file_topic, read_topic, read_topic_batch, table_topic
 from feedline.streaming.controls import drain
@@ -193,7 +193,7 @@ def area_under_roc(scored: DataFrame) -> float:
 def train_and_score(messages: DataFrame, model_path: str) -> DataFrame:
     """Train on the training split, save the fitted model to ``model_path`` and
     score the held-out split: ``trans_num``, ``label``, ``score``."""
-    labelled = labelled_transactions(messages).checkpoint()
+    labelled = materialize(labelled_transactions(messages))
     model = fit_fraud_model(labelled.filter(~is_test_record()))
     model.write().overwrite().save(model_path)
     scored = score(model, labelled.filter(is_test_record()))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (runtime
 # re-planning, partition coalescing and skew-join splitting), Arrow transfer.
@@ -58,3 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/feedline-runs/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and return it read back from there.
+
+    The plan runs once: it is persisted while the checkpoint is written, since
+    an eager checkpoint of an uncached plan computes it twice.  The result no
+    longer depends on its inputs, so later reads neither recompute it nor see
+    changes to the files it came from.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

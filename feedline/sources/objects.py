@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.session import materialize
+
 MANIFEST_SCHEMA = "object_key string, size long, mtime_us long"
 
 
@@ -95,8 +97,8 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     base = base.rstrip("/")
     start = f"{base}/{prefix.strip('/')}" if prefix.strip("/") else base
     seed = spark.range(1).select(F.lit(start).alias("start"))
-    level = seed.mapInPandas(_top_level(root, start),
-                             "object_key string, size long, mtime_us long, is_dir boolean").checkpoint()
+    level = materialize(seed.mapInPandas(_top_level(root, start),
+                                         "object_key string, size long, mtime_us long, is_dir boolean"))
     shallow = level.filter(~F.col("is_dir")).select("object_key", "size", "mtime_us")
     folders = level.filter(F.col("is_dir")).select(F.col("object_key").alias("folder"))
     # Sub-folders spread over up to the cluster's parallelism in tasks.

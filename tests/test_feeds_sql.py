@@ -12,6 +12,7 @@ QUERIES = {
     "latest_daily_report_per_id": (feeds.latest_daily_report_per_id, feeds_sql.LATEST_DAILY_REPORT_PER_ID_SQL),
     "type_daily_report_messages": (feeds.type_daily_report_messages, feeds_sql.TYPE_DAILY_REPORT_MESSAGES_SQL),
     "report_daily_totals": (feeds.report_daily_totals, feeds_sql.REPORT_DAILY_TOTALS_SQL),
+    "quarantine_geo_payloads": (feeds.quarantine_geo_payloads, feeds_sql.QUARANTINE_GEO_PAYLOADS_SQL),
     "land_geo_messages": (feeds.land_geo_messages, feeds_sql.LAND_GEO_MESSAGES_SQL),
     "relay_post_values": (feeds.relay_post_values, feeds_sql.RELAY_POST_VALUES_SQL),
     "extract_post_text": (feeds.extract_post_text, feeds_sql.EXTRACT_POST_TEXT_SQL),
