@@ -67,7 +67,8 @@ _DATE = ("CASE WHEN regexp_full_match(\"Updated\", '[0-9]{2}/[0-9]{2}/[0-9]{4}')
          "THEN CAST(try_strptime(\"Updated\", '%m/%d/%Y') AS DATE) END")
 
 
-def _typed(source: str) -> str:
+def typed_reports_sql(source: str) -> str:
+    """Typed daily report columns over a query with the fifteen text columns."""
     counts = zip(["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange", "Recovered", "RecoveredChange"],
                  ["confirmed", "confirmed_change", "deaths", "deaths_change", "recovered", "recovered_change"])
     return f"""
@@ -80,12 +81,12 @@ FROM ({source})
 """
 
 
-TYPE_DAILY_REPORT_MESSAGES_SQL = _typed(LAND_DAILY_REPORT_MESSAGES_SQL)
+TYPE_DAILY_REPORT_MESSAGES_SQL = typed_reports_sql(LAND_DAILY_REPORT_MESSAGES_SQL)
 
 REPORT_DAILY_TOTALS_SQL = f"""
 SELECT report_date, country_region, count(*) AS n_reports, sum(confirmed) AS confirmed,
        sum(deaths) AS deaths, sum(recovered) AS recovered
-FROM ({_typed(LATEST_DAILY_REPORT_PER_ID_SQL)})
+FROM ({typed_reports_sql(LATEST_DAILY_REPORT_PER_ID_SQL)})
 GROUP BY report_date, country_region
 """
 
