@@ -76,8 +76,13 @@ def table_topic(tables_dir: str, table: str, name: str | None = None) -> Topic:
 def kafka_source_options(topic: Topic, starting_offsets: str = "latest",
                          fail_on_data_loss: bool = True,
                          max_offsets_per_trigger: int | None = None,
-                         starting_timestamp: int | None = None) -> dict[str, str]:
-    """The option map handed to Spark's Kafka source for ``topic``."""
+                         starting_timestamp: int | None = None,
+                         min_partitions: int | None = None) -> dict[str, str]:
+    """The option map handed to Spark's Kafka source for ``topic``.
+
+    ``min_partitions`` splits the offset ranges of a micro-batch into at least
+    that many tasks, so a topic with few partitions still uses the cluster.
+    """
     opts = {**dict(topic.options), "subscribe": topic.name,
             "failOnDataLoss": str(bool(fail_on_data_loss)).lower()}
     if starting_timestamp is not None:
@@ -86,13 +91,16 @@ def kafka_source_options(topic: Topic, starting_offsets: str = "latest",
         opts["startingOffsets"] = starting_offsets
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     return opts
 
 
 def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "latest",
                fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
                max_files_per_trigger: int | None = None,
-               starting_timestamp: int | None = None) -> DataFrame:
+               starting_timestamp: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a topic as a stream of message columns.
 
     For a broker topic this is Spark's Kafka source; ``starting_offsets`` is
@@ -103,7 +111,7 @@ def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "lates
     """
     if topic.is_kafka:
         opts = kafka_source_options(topic, starting_offsets, fail_on_data_loss,
-                                    max_offsets_per_trigger, starting_timestamp)
+                                    max_offsets_per_trigger, starting_timestamp, min_partitions)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.format(topic.format).schema(MESSAGE_SCHEMA).options(**dict(topic.options))
     if topic.pattern:

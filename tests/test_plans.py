@@ -58,7 +58,9 @@ def test_kafka_options_carry_start_and_security():
     topic = kafka_topic("cases", "b1:9093,b2:9093",
                         secured_options(truststore="/etc/ts.jks", truststore_password="made-up-for-test",
                                         mechanism="PLAIN"))
-    opts = kafka_source_options(topic, "earliest", fail_on_data_loss=False, max_offsets_per_trigger=1000)
+    opts = kafka_source_options(topic, "earliest", fail_on_data_loss=False, max_offsets_per_trigger=1000,
+                                min_partitions=4000)
+    assert opts["minPartitions"] == "4000"
     assert opts["subscribe"] == "cases" and opts["startingOffsets"] == "earliest"
     assert opts["failOnDataLoss"] == "false" and opts["maxOffsetsPerTrigger"] == "1000"
     assert opts["kafka.bootstrap.servers"] == "b1:9093,b2:9093"
