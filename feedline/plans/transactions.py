@@ -36,10 +36,15 @@ def txn_topic(tables_dir: str) -> Topic:
 
 
 def with_fields(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Messages with the record text in ``value`` and its pipe-split ``fields``."""
+    """Messages with the record text in ``value`` and its pipe-split ``fields``.
+
+    The two columns come out of a one-row generator, so later filters on the
+    fields stay above it and each record is split once.
+    """
     keep = list(keep if keep is not None else DELIVERY_KEY)
-    decoded = messages.select(*keep, text.utf8_text("value").alias("value"))
-    return decoded.withColumn("fields", text.split_fields("value", "|"))
+    decoded = messages.select(*keep, text.utf8_text("value").alias("_text"))
+    row = F.struct(F.col("_text").alias("value"), text.split_fields("_text", "|").alias("fields"))
+    return decoded.select(*keep, F.inline(F.array(row)))
 
 
 def split_transactions(messages: DataFrame) -> DataFrame:

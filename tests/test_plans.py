@@ -68,3 +68,9 @@ def test_kafka_options_carry_start_and_security():
     assert opts["kafka.ssl.truststore.location"] == "/etc/ts.jks"
     by_time = kafka_source_options(topic, starting_timestamp=1777593600000)
     assert by_time["startingTimestamp"] == "1777593600000" and "startingOffsets" not in by_time
+
+
+def test_transaction_records_are_split_once(spark, sf_dir):
+    for df in (transactions.flagged_card_summary(spark, sf_dir), transactions.split_transaction_fields(spark, sf_dir),
+               transactions.labelled_transactions(read_topic_batch(spark, transactions.txn_topic(sf_dir)))):
+        assert _plan(df).count("split(") == 1
