@@ -276,3 +276,27 @@ def test_refreshing_lookup_is_seen_from_the_next_batch(spark, scratch):
     got = spark.read.parquet(out).filter("country_code = 'aa'").groupBy("batch_id").agg(
         F.collect_set("country_name").alias("names")).collect()
     assert {r.batch_id: sorted(r.names) for r in got} == {0: ["Old name"], 1: ["New name"]}
+
+
+def test_update_mode_on_memory_topic_and_upsert_log(spark, scratch):
+    from feedline.operators.projections import decode_messages
+    from feedline.sinks.keyed import UPSERT_LOG_SCHEMA
+    from feedline.sinks.topics import write_topic
+    from feedline.sources.topics import Topic, read_topic
+    rows = _messages()
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, rows, src, 2)
+    topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
+    relay = decode_messages(read_topic(spark, topic), keep_key=True)
+    q = drain(write_topic(relay, Topic(name="relay_memory", format="memory"), os.path.join(scratch, "ck1"),
+                          output_mode="update", drain=True))
+    assert q.lastProgress is not None
+    assert spark.sql("SELECT count(*) AS n FROM relay_memory").first().n == len(rows)
+    log = os.path.join(scratch, "log")
+    lookup = spark.createDataFrame([("aa", "A")], "country_code string, country_name string")
+    table = cases.enriched_case_table(os.path.join(scratch, "table"), buckets=2)
+    drain(cases.enrich_to_table(spark, topic, lookup, table, os.path.join(scratch, "ck2"), drain=True, log=log))
+    logged = spark.read.schema(UPSERT_LOG_SCHEMA).parquet(log).collect()
+    assert sorted(r.batch_id for r in logged) == [0, 1]
+    assert sum(r.n_rejected for r in logged) == sum(1 for r in rows if bytes(r[1]).startswith(b'{"location":"broken'))
