@@ -25,6 +25,7 @@ from feedline.functions.schemas import with_field
 from feedline.functions.stamps import stamp_epoch
 from feedline.plans import conversions
 from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
+from feedline.sinks.files import write_parquet_stream
 from feedline.sources.files import read_csv, relative_key
 from feedline.streaming.controls import with_checkpoint, with_trigger
 from feedline.session import materialize
@@ -115,3 +116,22 @@ def arrival_report(spark: SparkSession, output: str) -> DataFrame:
         F.min("first_received_at").alias("first_received_at"),
         F.max("exists").alias("exists"),
         F.first("kind").alias("kind"))
+
+
+def ingest_new_files(spark: SparkSession, folder: str, fmt: str, schema: T.StructType, target: str,
+                     checkpoint: str, pattern: str | None = None, options: dict[str, str] | None = None,
+                     max_files_per_trigger: int | None = None, interval: str | None = None,
+                     drain: bool = False) -> StreamingQuery:
+    """Read each file that lands in ``folder`` once, as a file stream, tagging its
+    rows with the file's path (``object_path``), and append them to ``target``.
+
+    The checkpoint remembers which files were read, so a restart reads only new ones.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).options(**dict(options or {}))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    rows = reader.load(folder)
+    rows = rows.select("*", F.col("_metadata.file_path").alias("object_path"))
+    return write_parquet_stream(rows, target, checkpoint, interval, drain)

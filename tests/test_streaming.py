@@ -300,3 +300,19 @@ def test_update_mode_on_memory_topic_and_upsert_log(spark, scratch):
     logged = spark.read.schema(UPSERT_LOG_SCHEMA).parquet(log).collect()
     assert sorted(r.batch_id for r in logged) == [0, 1]
     assert sum(r.n_rejected for r in logged) == sum(1 for r in rows if bytes(r[1]).startswith(b'{"location":"broken'))
+
+
+def test_new_files_are_read_once_and_tagged(spark, scratch):
+    from feedline.functions.schemas import ID_TEXT_SCHEMA
+    from feedline.plans.arrivals import ingest_new_files
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("1,one\n2,two\n")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    drain(ingest_new_files(spark, folder, "csv", ID_TEXT_SCHEMA, out, ck, pattern="*.csv", drain=True))
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("3,three\n")
+    drain(ingest_new_files(spark, folder, "csv", ID_TEXT_SCHEMA, out, ck, pattern="*.csv", drain=True))
+    got = sorted((r.id, r.object_path.rsplit("/", 1)[-1]) for r in spark.read.parquet(out).collect())
+    assert got == [("1", "a.csv"), ("2", "a.csv"), ("3", "b.csv")]
