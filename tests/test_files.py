@@ -73,7 +73,7 @@ def test_move_deletes_only_verified_sources(spark, scratch):
     root = _tree(os.path.join(scratch, "bucket"))
     target = os.path.join(scratch, "target")
     done = {r.object_key: (r.action, r.status) for r in
-            move_objects(list_objects(spark, root), root, target).collect()}
+            move_objects(list_objects(spark, root), root, target, delete_source=True).collect()}
     assert done["landing/c/notes.txt"] == ("skip", "skipped")
     assert done["landing/a/x.json"][0] == "collision"
     assert done["landing/b/Upper.JSON"][0] == "skip"
@@ -81,5 +81,12 @@ def test_move_deletes_only_verified_sources(spark, scratch):
     assert all(done[k][1] == "done" for k in moved)
     for key in TREE:
         assert os.path.exists(os.path.join(root, key)) == (key not in moved)
-    again = move_objects(list_objects(spark, root), root, target).collect()
+    again = move_objects(list_objects(spark, root), root, target, delete_source=True).collect()
     assert {r.action for r in again} <= {"skip", "collision"}
+
+
+def test_move_without_delete_keeps_every_source(spark, scratch):
+    root = _tree(os.path.join(scratch, "bucket"))
+    done = move_objects(list_objects(spark, root), root, os.path.join(scratch, "target")).collect()
+    assert {r.action for r in done} <= {"copy", "collision", "skip"}
+    assert all(os.path.exists(os.path.join(root, k)) for k in TREE)
