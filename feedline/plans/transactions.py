@@ -132,10 +132,14 @@ def transaction_features(rows: DataFrame) -> DataFrame:
     spending category, hour of day and log amount."""
     f = F.col("fields")
     amount = text.strict_decimal(text.field(f, AMOUNT_FIELD))
-    when = F.try_to_timestamp(text.field(f, TIME_FIELD), F.lit("yyyy-MM-dd HH:mm:ss"))
+    stamp = text.field(f, TIME_FIELD)
+    valid = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    # The hour as written: reading it back from a timestamp would shift it in
+    # daylight-saving gaps of the session time zone.
+    hour = F.when(valid, F.substring(stamp, 12, 2).cast("int").cast("string"))
     return rows.withColumns({
         "category": F.coalesce(text.field(f, CATEGORY_FIELD), F.lit("")),
-        "hour": F.coalesce(F.hour(when).cast("string"), F.lit("")),
+        "hour": F.coalesce(hour, F.lit("")),
         "log_amount": F.coalesce(F.log1p(F.greatest(amount, F.lit(0.0))), F.lit(0.0)),
     })
 

@@ -74,3 +74,27 @@ def test_transaction_records_are_split_once(spark, sf_dir):
     for df in (transactions.flagged_card_summary(spark, sf_dir), transactions.split_transaction_fields(spark, sf_dir),
                transactions.labelled_transactions(read_topic_batch(spark, transactions.txn_topic(sf_dir)))):
         assert _plan(df).count("split(") == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    def snapshot():
+        by_day = cases.land_cases_by_day(spark, sf_dir).select(F.col("event_day").cast("string"), "eventTimeLong")
+        hourly = cases.stream_hourly_case_counts(spark, sf_dir).select(
+            "country_code", F.unix_micros("window_start"), "n_records")
+        late = cases.late_case_messages(spark, sf_dir).select("partition", "offset", "lag_seconds")
+        replay = cases.replay_cases_from_timestamp(spark, sf_dir).select("partition", "offset")
+        reports = transactions.labelled_transactions(read_topic_batch(spark, transactions.txn_topic(sf_dir)))
+        hours = transactions.transaction_features(reports).select("trans_num", "hour")
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (by_day, hourly, late, replay, hours)]
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for name, b, a in zip(["by_day", "hourly", "late", "replay", "hours"], before, after):
+        assert b == a, (name, sorted(set(b) - set(a))[:3], sorted(set(a) - set(b))[:3])
