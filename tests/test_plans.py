@@ -55,6 +55,7 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
 
 
 def test_kafka_options_carry_start_and_security():
+    # Broker names, truststore path and password are made up for the test.
     topic = kafka_topic("cases", "b1:9093,b2:9093",
                         secured_options(truststore="/etc/ts.jks", truststore_password="made-up-for-test",
                                         mechanism="PLAIN"))
