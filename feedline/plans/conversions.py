@@ -18,7 +18,7 @@ from feedline.functions import json as fjson
 from feedline.functions import schemas, text
 from feedline.functions.stamps import stamp_epoch
 from feedline.operators.enrich import bounded_broadcast
-from feedline.operators.projections import drop_null_rows, rename_columns, select_columns
+from feedline.operators.projections import drop_null_rows, rename_columns, select_columns, to_messages
 from feedline.sinks.files import append_parquet, write_orc
 from feedline.sinks.topics import write_topic
 from feedline.sources.files import (
@@ -224,5 +224,4 @@ def publish_drops(spark: SparkSession, source: str, target: Topic, checkpoint: s
     checkpoint remembers which files were processed.
     """
     rows = read_csv_stream(spark, source, schemas.ID_TEXT_SCHEMA, header=False, pattern=pattern)
-    return write_topic(rows.select(F.col("text").alias("value")), target, checkpoint,
-                       "append", interval, drain)
+    return write_topic(to_messages(rows, "text"), target, checkpoint, "append", interval, drain)

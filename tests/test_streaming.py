@@ -316,3 +316,10 @@ def test_new_files_are_read_once_and_tagged(spark, scratch):
     drain(ingest_new_files(spark, folder, "csv", ID_TEXT_SCHEMA, out, ck, pattern="*.csv", drain=True))
     got = sorted((r.id, r.object_path.rsplit("/", 1)[-1]) for r in spark.read.parquet(out).collect())
     assert got == [("1", "a.csv"), ("2", "a.csv"), ("3", "b.csv")]
+
+
+def test_geo_local_run_prints_and_stops(spark, sf_dir, scratch, capfd):
+    from feedline.plans import feeds
+    source = file_topic("geo", sf_dir, pattern="geo_messages.parquet")
+    q = drain(feeds.land_geo(spark, source, None, os.path.join(scratch, "ck"), "earliest", drain=True))
+    assert q.lastProgress["numInputRows"] > 0
