@@ -99,3 +99,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for name, b, a in zip(["by_day", "hourly", "late", "replay", "hours"], before, after):
         assert b == a, (name, sorted(set(b) - set(a))[:3], sorted(set(a) - set(b))[:3])
+
+
+def test_post_filter_runs_before_the_parse(spark, sf_dir):
+    from feedline.plans import feeds
+    from feedline.sources.topics import table_topic
+    plan = _plan(feeds.post_texts(read_topic_batch(spark, table_topic(sf_dir, "post_messages"))))
+    lines = plan.splitlines()
+    parse_at = next(i for i, ln in enumerate(lines) if "from_json" in ln)
+    filter_at = next(i for i, ln in enumerate(lines) if "Filter" in ln and "created_at" in ln)
+    assert filter_at > parse_at

@@ -323,3 +323,21 @@ def test_geo_local_run_prints_and_stops(spark, sf_dir, scratch, capfd):
     source = file_topic("geo", sf_dir, pattern="geo_messages.parquet")
     q = drain(feeds.land_geo(spark, source, None, os.path.join(scratch, "ck"), "earliest", drain=True))
     assert q.lastProgress["numInputRows"] > 0
+
+
+def test_relay_restart_resumes_after_committed_batches(spark, scratch):
+    rows = _messages()
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, rows[:25], src, 2)
+    source = file_topic("cases", src)
+    target = file_topic("relay", os.path.join(scratch, "relay"))
+    ck = os.path.join(scratch, "ck")
+    drain(cases.relay_topic(spark, source, target, ck, drain=True))
+    more = os.path.join(scratch, "more")
+    os.makedirs(more)
+    _write_files(spark, rows[25:], more, 1)
+    os.replace(os.path.join(more, "m000.parquet"), os.path.join(src, "m900.parquet"))
+    drain(cases.relay_topic(spark, source, target, ck, drain=True))
+    got = sorted(r.value for r in spark.read.schema("key string, value string").parquet(target.path).collect())
+    assert got == sorted(bytes(r[1]).decode("utf-8", "replace") for r in rows)
