@@ -163,7 +163,7 @@ def is_test_record(trans_num: str = "trans_num") -> Column:
     return F.substring(F.col(trans_num), -1, 1).isin("0", "1", "2", "3")
 
 
-def fraud_pipeline() -> Pipeline:
+def fraud_estimator() -> Pipeline:
     """One-hot category and hour plus log amount into a logistic regression,
     weighted so the rare fraud class counts as much as the rest."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
@@ -184,7 +184,7 @@ def fit_fraud_model(train: DataFrame) -> PipelineModel:
     rate = feats.agg(F.avg("label")).first()[0] or 0.5
     weighted = feats.withColumn(
         "weight", F.when(F.col("label") == 1, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1 - rate))))
-    return fraud_pipeline().fit(weighted)
+    return fraud_estimator().fit(weighted)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
