@@ -1,0 +1,56 @@
+"""Connected components of a link table, by alternating stars.
+
+Every round points each node at the smallest neighbour it has seen, first for
+larger and then for smaller neighbours, so trees flatten into stars in a number
+of rounds that grows with the logarithm of the longest chain.  Minima combine
+before each shuffle, so a node with very many links is no bottleneck.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedline.session import materialize
+
+
+def _star(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Point the neighbours of each node at the smallest node among them and itself.
+
+    ``links`` holds (``a``, ``b``) with ``a`` > ``b``.  With ``both_ways``, a node's
+    larger neighbours move to its smallest neighbour; else the node and its
+    smaller neighbours do.
+    """
+    around = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("l")).select("l.*") if both_ways \
+        else links.select(F.col("a").alias("node"), F.col("b").alias("near"))
+    least = around.groupBy("node").agg(F.min("near").alias("least")).select(
+        F.col("node").alias("_node"), F.least("node", "least").alias("_least"))
+    moved = around.join(least, F.col("node") == F.col("_node"))
+    if both_ways:
+        pairs = moved.filter(F.col("near") > F.col("node")).select(F.col("near").alias("a"), F.col("_least").alias("b"))
+    else:
+        pairs = moved.select(F.explode(F.array(
+            F.struct(F.col("near").alias("a"), F.col("_least").alias("b")),
+            F.struct(F.col("node").alias("a"), F.col("_least").alias("b")))).alias("p")).select("p.*")
+    return pairs.filter("a != b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Component of every linked node: (``node``, ``root``), the root being its smallest node.
+
+    ``links`` has two columns ``a`` and ``b`` of one ordered type; direction,
+    repeats, self-links and nulls do not matter.  Roots themselves are included.
+    """
+    links = materialize(links.filter("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        links = materialize(_star(_star(links, both_ways=True), both_ways=False))
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        links.select("b", "b").distinct())
