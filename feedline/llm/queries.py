@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import contamination, language, lines, mixing, simhash
+from feedline.llm import (
+    contamination, grading, language, licenses, lines, mixing, neighbours, pages, simhash)
 
 MIX_WEIGHTS = [3, 1, 2]
 
@@ -53,3 +54,34 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark text, with the text's id and place."""
     return contamination.find_contamination(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return pages.extract_main_text(_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license notices in all documents."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled documents with a grade: 0 for toxic ones, 1 for poor and 2 for good ones."""
+    labels = _table(spark, tables_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(
+        labels.select("doc_id", grade.alias("grade")), "doc_id")
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected grade of every document, and whether it is likely a good one."""
+    model = grading.fit_grades(rated_documents(spark, tables_dir).filter(~is_held_out()))
+    graded = grading.grade_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model, wanted=2)
+    return graded.select("doc_id", is_held_out().alias("held_out"), "expected_grade", "tail", "selected")
