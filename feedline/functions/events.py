@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedline.functions.json import STRICT, is_json_object
+
 # Only the fields the decoder reads; text fields accept any JSON value.
 _NOTICE_SCHEMA = T.StructType([
     T.StructField("Records", T.ArrayType(T.StructType([
@@ -26,7 +28,7 @@ def decode_object_events(df: DataFrame, body: str = "body", keep: list[str] | No
     notice gives a row, numbered from 0 in ``record_index``.
     """
     keep = list(keep or [])
-    parsed = df.select(*keep, F.from_json(F.col(body), _NOTICE_SCHEMA).alias("_n"))
+    parsed = df.select(*keep, F.from_json(F.when(is_json_object(body), F.col(body)), _NOTICE_SCHEMA, STRICT).alias("_n"))
     records = parsed.select(*keep, F.posexplode(F.col("_n.Records")).alias("record_index", "_r"))
     bucket = F.col("_r.s3.bucket.name")
     key = F.try_url_decode(F.col("_r.s3.object.key"))

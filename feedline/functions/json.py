@@ -25,31 +25,67 @@ def _as_col(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(col: str | Column) -> Column:
+    """True when the text is one valid JSON object and nothing else.
+
+    The reader stops at the end of the first value, so the text is read as the
+    first of exactly two elements of an array.
+    """
+    text = _as_col(col)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(elements) == 2), F.lit(False))
+
+
 def parse_with_corrupt(col: str | Column, schema: T.StructType) -> Column:
     """``from_json`` that also records the raw text of any record it could not
-    convert in full, in the extra field ``_corrupt_record``."""
+    convert in full, in the extra field ``_corrupt_record``.
+
+    Text that goes on after the object gives null.  Only text with a closing
+    brace before its end needs a second look for that.
+    """
+    text = _as_col(col)
     extended = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(_as_col(col), extended,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    single = text.rlike(r"\A[^}]*\}?\s*\z") | is_json_object(text)
+    return F.from_json(F.when(single, text), extended,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT})
 
 
-def is_json_object(col: str | Column) -> Column:
-    """True when the text is one syntactically valid JSON object."""
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(_as_col(col))).startswith("OBJECT"),
-        F.lit(False))
+def _holds_no_text(parsed: Column, raw: Column, name: str) -> Column:
+    """Whether text field ``name`` was read from a JSON boolean, object or array."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$['{name}']", "variant"))
+    return F.coalesce(parsed[name].rlike(r"(?s)\A(true|false|[\[{].*)\z") & kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+
+
+def _text_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def has_wrong_type(parsed: Column, raw: str | Column, schema: T.StructType) -> Column:
+    """Whether a field of a parsed record held another JSON type than ``schema`` says.
+
+    A number in a text field counts as text.
+    """
+    wrong = parsed[CORRUPT_FIELD].isNotNull()
+    for name in _text_fields(schema):
+        wrong = wrong | _holds_no_text(parsed, _as_col(raw), name)
+    return wrong
 
 
-def settle(parsed: Column, raw: str | Column, on_error: str = "null_row") -> Column:
+def settle(parsed: Column, raw: str | Column, schema: T.StructType, on_error: str = "null_row") -> Column:
     """Turn the output of :func:`parse_with_corrupt` into the record struct
     under the chosen error policy."""
     if on_error not in POLICIES:
         raise ValueError(f"on_error must be one of {POLICIES}, got {on_error!r}")
-    clean = parsed.dropFields(CORRUPT_FIELD)
-    good = parsed[CORRUPT_FIELD].isNull()
     if on_error == "null_row":
-        return F.when(good, clean)
-    return F.when(good, clean).when(is_json_object(raw), clean)
+        return F.when(~has_wrong_type(parsed, raw, schema), parsed.dropFields(CORRUPT_FIELD))
+    names = _text_fields(schema)
+    fields = [F.when(~_holds_no_text(parsed, _as_col(raw), f.name), parsed[f.name]).alias(f.name) if f.name in names
+              else parsed[f.name].alias(f.name) for f in schema.fields]
+    return F.when(parsed[CORRUPT_FIELD].isNull() | is_json_object(raw), F.struct(*fields))
 
 
 def parse_json(df: DataFrame, col: str, schema: T.StructType, on_error: str = "null_row",
@@ -62,10 +98,10 @@ def parse_json(df: DataFrame, col: str, schema: T.StructType, on_error: str = "n
     keep = list(keep or [])
     staged = df.select(*keep, F.col(col).alias("_raw"),
                        parse_with_corrupt("_raw", schema).alias("_parsed"))
-    return staged.select(*keep, settle(F.col("_parsed"), F.col("_raw"), on_error).alias(alias))
+    return staged.select(*keep, settle(F.col("_parsed"), F.col("_raw"), schema, on_error).alias(alias))
 
 
-def failure_reason(raw_bytes: str | Column, text: str | Column, parsed: Column) -> Column:
+def failure_reason(raw_bytes: str | Column, text: str | Column, parsed: Column, schema: T.StructType) -> Column:
     """Why a payload decodes to an all-null record, or null when it decodes.
 
     ``null_value`` for a null payload, ``empty`` for zero bytes, ``malformed``
@@ -76,7 +112,7 @@ def failure_reason(raw_bytes: str | Column, text: str | Column, parsed: Column)
     text = _as_col(text)
     return (F.when(raw_bytes.isNull(), F.lit("null_value"))
             .when(F.octet_length(raw_bytes) == 0, F.lit("empty"))
-            .when(parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull(),
+            .when(parsed.isNull() | has_wrong_type(parsed, text, schema),
                   F.when(~is_json_object(text), F.lit("malformed"))
                   .otherwise(F.lit("wrong_type"))))
 

@@ -35,25 +35,25 @@ def strict_integer(col: str | Column) -> Column:
     Anything else (empty, ``1.0``, ``x``, a thousands comma) gives null.
     """
     trimmed = F.trim(_as_col(col))
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("decimal(38,0)"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("decimal(38,0)"))
 
 
 def strict_count(col: str | Column) -> Column:
     """An optional minus sign and decimal digits after trimming spaces, as bigint."""
     trimmed = F.trim(_as_col(col))
-    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def strict_decimal(col: str | Column) -> Column:
     """A plain decimal number (optional sign, digits, optional fraction), as double."""
     trimmed = F.trim(_as_col(col))
-    return F.when(trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), trimmed.try_cast("double"))
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), trimmed.try_cast("double"))
 
 
 def strict_us_date(col: str | Column) -> Column:
     """``MM/dd/yyyy`` with two-digit month and day and a real calendar date."""
     c = _as_col(col)
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "MM/dd/yyyy"))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def flag_equals(col: str | Column, value: int = 1) -> Column:

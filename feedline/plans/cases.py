@@ -154,8 +154,8 @@ def split_payloads(messages: DataFrame, schema: T.StructType, fields: list[str],
     staged = staged.withColumn("_parsed", fjson.parse_with_corrupt("payload", schema))
     settled = staged.select(
         "partition", "offset", "payload",
-        fjson.failure_reason("_bytes", "payload", F.col("_parsed")).alias("reason"),
-        fjson.settle(F.col("_parsed"), F.col("payload"), "null_row").alias("_record"))
+        fjson.failure_reason("_bytes", "payload", F.col("_parsed"), schema).alias("reason"),
+        fjson.settle(F.col("_parsed"), F.col("payload"), schema, "null_row").alias("_record"))
     return flatten_fields(settled, "_record", fields, renames,
                           keep=["partition", "offset", "payload", "reason"])
 

@@ -28,7 +28,7 @@ def decode_records(messages: DataFrame, schema: T.StructType, fields: list[str],
     staged = messages.select(*keep, text.utf8_text("value").alias("_text"))
     staged = staged.select(*keep, "_text", fjson.parse_with_corrupt("_text", schema).alias("_parsed"))
     # Settle once per row in a projection; the generator then only reads fields.
-    settled = staged.select(*keep, fjson.settle(F.col("_parsed"), F.col("_text"), on_error).alias("_record"))
+    settled = staged.select(*keep, fjson.settle(F.col("_parsed"), F.col("_text"), schema, on_error).alias("_record"))
     flat = F.struct(*[F.col("_record").getField(f).alias(renames.get(f, f)) for f in fields])
     return settled.select(*keep, F.inline(F.array(flat)))
 

@@ -22,7 +22,7 @@ from feedline.operators.projections import drop_null_rows, rename_columns, selec
 from feedline.sinks.files import append_parquet, write_orc
 from feedline.sinks.topics import write_topic
 from feedline.sources.files import (
-    read_csv, read_csv_stream, read_json, read_json_multiline, read_text, relative_key)
+    read_csv, read_csv_stream, read_json_multiline, read_text, relative_key)
 from feedline.sources.topics import Topic
 from feedline.session import materialize
 
@@ -30,14 +30,17 @@ REPORT_COUNT_FIELDS = ["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange",
                        "RecoveredChange"]
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(fjson.CORRUPT_FIELD, T.StringType())])
+def _json_line_records(spark: SparkSession, source: str | list[str], schema: T.StructType) -> DataFrame:
+    """Records of JSON line files: one per line, or one per element of a line that holds an array.
 
-
-def _null_bad_records(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Null every field of records the JSON reader could not convert in full."""
-    good = F.col(fjson.CORRUPT_FIELD).isNull()
-    return df.select(*[F.when(good, F.col(f"`{f}`")).alias(f) for f in fields])
+    A record that is not one JSON object, or has a field of another type, is all
+    null; other elements of its line are not affected.  Blank lines hold no record.
+    """
+    lines = read_text(spark, source, recursive=isinstance(source, str)).filter(F.trim("value").rlike(r"\S"))
+    whole = F.from_json(F.concat(F.lit("["), "value", F.lit(",0]")), "array<string>", fjson.STRICT)
+    listed = F.when(F.col("value").rlike(r"\A\s*\[") & (F.size(whole) == 2), F.from_json("value", "array<string>", fjson.STRICT))
+    records = lines.select(F.explode(F.coalesce(listed, F.array("value"))).alias("record"))
+    return fjson.parse_json(records, "record", schema).select("record.*")
 
 
 # --- Daily report CSV --------------------------------------------------------
@@ -122,7 +125,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     counts_bad = F.lit(False)
     for name in REPORT_COUNT_FIELDS:
         v = F.coalesce(F.col(f"_f.{name}"), F.lit(""))
-        counts_bad = counts_bad | ((v != "") & ~F.trim(v).rlike(r"^-?[0-9]+$"))
+        counts_bad = counts_bad | ((v != "") & ~F.trim(v).rlike(r"^-?[0-9]+\z"))
     reason = (F.when(field_count(F.col("line")) != 15, F.lit("field_count"))
               .when(text.strict_us_date(F.col("_f.Updated")).isNull(), F.lit("date"))
               .when(counts_bad, F.lit("count")))
@@ -158,9 +161,7 @@ TIME_SERIES_ORDER = ["Country", "Province", "Date", "Type", "Count", "Difference
 def read_time_series(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """Time-series JSON lines; a line holding an array gives one record per element
     and a malformed line gives an all-null record."""
-    raw = read_json(spark, source, _with_corrupt(schemas.TIME_SERIES_SCHEMA),
-                    recursive=isinstance(source, str))
-    return _null_bad_records(raw, schemas.TIME_SERIES_SCHEMA.fieldNames())
+    return _json_line_records(spark, source, schemas.TIME_SERIES_SCHEMA)
 
 
 def time_series_rows(records: DataFrame) -> DataFrame:
@@ -201,9 +202,7 @@ def convert_travel_notices(spark: SparkSession, source: str | list[str], target:
 def read_reverse_geo(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """Reverse-geocoding JSON lines read with the sample's schema; a malformed line
     gives an all-null row."""
-    schema = schemas.reverse_geo_schema(spark)
-    raw = read_json(spark, source, _with_corrupt(schema), recursive=isinstance(source, str))
-    return _null_bad_records(raw, schema.fieldNames())
+    return _json_line_records(spark, source, schemas.reverse_geo_schema(spark))
 
 
 def convert_reverse_geo(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_failure_reasons(spark):
     rows = [(i, None if p is None else bytearray(p.encode())) for i, (p, *_r) in enumerate(PAYLOADS)]
     df = spark.createDataFrame(rows, "i int, b binary").withColumn("t", text.utf8_text("b"))
     df = df.withColumn("p", fjson.parse_with_corrupt("t", SCHEMA))
-    got = {r.i: r.reason for r in df.select("i", fjson.failure_reason("b", "t", F.col("p")).alias("reason")).collect()}
+    got = {r.i: r.reason for r in df.select("i", fjson.failure_reason("b", "t", F.col("p"), SCHEMA).alias("reason")).collect()}
     assert got == {i: reason for i, (*_x, reason) in enumerate(PAYLOADS)}
 
 
@@ -120,3 +120,35 @@ def test_with_field_copies_the_schema():
     base = T.StructType([T.StructField("a", T.StringType())])
     wider = with_field(base, "b", T.LongType())
     assert base.fieldNames() == ["a"] and wider.fieldNames() == ["a", "b"]
+
+
+# Deliberately broken or mistyped JSON, made up for the test: text, fields kept under
+# each policy (None for an all-null record), and the reason it cannot be landed.
+ODD_JSON = [
+    ('{"code":"a","n":1}', ("a", 1), ("a", 1), None),
+    ('{"code":"x} y","n":1}', ("x} y", 1), ("x} y", 1), None),
+    ("{'code':'a','n':1}", None, None, "malformed"),
+    ('{"code":"a","n":1} more', None, None, "malformed"),
+    ('{"code":"a","n":1}{"code":"b","n":2}', None, None, "malformed"),
+    ('{"code":"a","n":1},{"code":"b","n":2}', None, None, "malformed"),
+    ('{"code":"a","n":1}]', None, None, "malformed"),
+    ('{"code":"a","n":NaN}', None, None, "malformed"),
+    ('[{"code":"a","n":1}]', None, None, "malformed"),
+    ('{"code":true,"n":1}', None, (None, 1), "wrong_type"),
+    ('{"code":{"a":1},"n":1}', None, (None, 1), "wrong_type"),
+    ('{"code":"{a","n":1}', ("{a", 1), ("{a", 1), None),
+    ('{"code":"a","n":"NaN"}', None, ("a", None), "wrong_type"),
+    ('{"code":7,"n":1}', ("7", 1), ("7", 1), None),
+]
+
+
+def test_only_one_well_typed_json_object_decodes(spark):
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("n", T.DoubleType())])
+    df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(ODD_JSON)], "i int, t string")
+    for place, policy in ((1, "null_row"), (2, "partial")):
+        rows = fjson.parse_json(df, "t", schema, policy, keep=["i"]).orderBy("i").collect()
+        assert [tuple(r.record) if r.record and any(v is not None for v in r.record) else None for r in rows] == [
+            row[place] for row in ODD_JSON]
+    reasons = df.withColumn("p", fjson.parse_with_corrupt("t", schema)).select(
+        "i", fjson.failure_reason(F.encode("t", "utf-8"), "t", F.col("p"), schema).alias("reason")).orderBy("i").collect()
+    assert [r.reason for r in reasons] == [row[3] for row in ODD_JSON]
