@@ -24,7 +24,7 @@ from feedline.operators.dedupe import DELIVERY_KEY, dedupe_deliveries
 from feedline.operators.enrich import bounded_broadcast, enrich
 from feedline.operators.latest import latest_per_key
 from feedline.operators.projections import decode_messages, flatten_fields
-from feedline.plans.common import case_output_schema, decode_cases, event_day
+from feedline.plans.common import case_output_schema, decode_cases, event_day, event_millis
 from feedline.session import run_dir
 from feedline.sinks.files import write_parquet_stream
 from feedline.sinks.keyed import KeyedTable, read_keyed_table, upsert_stream
@@ -55,11 +55,6 @@ ENRICHED_SCHEMA = T.StructType([
 ENRICHED_KEYS = ("country_code", "location")
 ENRICHED_ORDER = ["eventTimeLong", "broker_time", "partition", "offset", "country_name"]
 
-# Late records are counted when they reach the broker up to this long after
-# their event time; the extra minutes cover event clocks running ahead.
-LATE_ALLOWANCE = "10 days 10 minutes"
-
-
 def case_topic(tables_dir: str) -> Topic:
     return table_topic(tables_dir, CASE_TABLE, name="cases")
 
@@ -370,15 +365,15 @@ def late_records(spark: SparkSession, messages: DataFrame, lateness_s: int = 360
     millisecond."""
     cases = decode_cases(spark, messages, keep=[*DELIVERY_KEY, "timestamp"])
     broker_us = F.unix_micros("timestamp")
-    event_us = F.col("eventTimeLong") * F.lit(1000)
-    late = cases.filter(F.col("eventTimeLong").isNotNull()
+    event_us = event_millis() * F.lit(1000)
+    late = cases.filter(event_us.isNotNull()
                         & (broker_us - event_us > F.lit(lateness_s * 1_000_000)))
     late = dedupe_deliveries(late.select(*DELIVERY_KEY, "timestamp", "country_code", "location",
                                          "eventTimeLong"))
     return late.select(
         "partition", "offset", "country_code", "location", "eventTimeLong",
         F.col("timestamp").alias("broker_time"),
-        (F.round((F.unix_micros("timestamp") - F.col("eventTimeLong") * F.lit(1000)) / F.lit(1000.0))
+        (F.round((F.unix_micros("timestamp") - event_millis() * F.lit(1000)) / F.lit(1000.0))
          / F.lit(1000.0)).alias("lag_seconds"))
 
 
@@ -390,27 +385,33 @@ def late_case_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Streaming aggregates and dedupe ---------------------------------------
 
 def hourly_counts_stream(spark: SparkSession, source: Topic, table: KeyedTable, checkpoint: str,
-                         starting_offsets: str = "latest", lateness: str = LATE_ALLOWANCE,
-                         interval: str | None = None, drain: bool = False) -> StreamingQuery:
+                         starting_offsets: str = "latest", interval: str | None = None,
+                         drain: bool = False) -> StreamingQuery:
     """Count distinct case records per country code and UTC hour of event time.
 
-    Repeated deliveries are dropped with state kept until the watermark passes
-    their event time; hourly windows stay open for records up to ``lateness``
-    behind the latest event time seen.  Updated windows are upserted into
-    ``table`` keyed by (country_code, window_start) after each micro-batch.
+    One stream lands each delivery once, in ``checkpoint``/unique; a second one
+    counts what has landed.  Without a watermark no record is ever too late, and
+    an event time in the far future shuts out nothing: the state is one row per
+    country code and hour.  Updated windows are upserted into ``table`` keyed by
+    (country_code, window_start) after each micro-batch.  Returns the counting
+    stream; the landing stream runs beside it under the same session.
     """
-    cases = decode_cases(spark, read_topic(spark, source, starting_offsets), keep=DELIVERY_KEY)
-    cases = (cases.filter(F.col("country_code").isNotNull() & F.col("eventTimeLong").isNotNull())
-             .withColumn("event_time", F.timestamp_millis("eventTimeLong"))
-             .withWatermark("event_time", lateness))
-    unique = cases.dropDuplicates([*DELIVERY_KEY, "event_time"])
-    counts = (unique.groupBy("country_code", F.window("event_time", "1 hour"))
+    unique = f"{checkpoint}/unique"
+    landing = dedupe_stream(spark, source, unique, f"{checkpoint}/landing", starting_offsets,
+                            interval=interval, drain=drain)
+    # The counting stream needs the folder that the first micro-batch creates.
+    landing.awaitTermination() if drain else landing.processAllAvailable()
+    limits = {k: v for k, v in dict(source.options).items() if k == "maxFilesPerTrigger"}
+    landed = spark.readStream.schema(schemas.MESSAGE_SCHEMA).options(**limits).parquet(unique)
+    cases = decode_cases(spark, landed).withColumn("event_time", F.timestamp_millis(event_millis()))
+    counts = (cases.filter(F.col("country_code").isNotNull() & F.col("event_time").isNotNull())
+              .groupBy("country_code", F.window("event_time", "1 hour"))
               .agg(F.count("*").alias("n_records"), F.max("confirmed").alias("max_confirmed"))
               .select("country_code", F.col("window.start").alias("window_start"),
                       "n_records", "max_confirmed"))
-    # Counts and maxima only grow while a window is open, so "not smaller"
-    # is "not older": replayed micro-batches change nothing.
-    return upsert_stream(counts, table, checkpoint, ["n_records", "max_confirmed"],
+    # Counts and maxima only grow, so "not smaller" is "not older": replayed
+    # micro-batches change nothing.
+    return upsert_stream(counts, table, f"{checkpoint}/counts", ["n_records", "max_confirmed"],
                          "if_not_older", interval, drain)
 
 

@@ -46,6 +46,15 @@ def case_output_schema(spark: SparkSession) -> T.StructType:
     return T.StructType([by_name[n] for n in schemas.CASE_FIELDS])
 
 
+# Event times from the year 1 to 9999, in epoch milliseconds; others cannot be dates.
+EVENT_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def event_millis(col: str = "eventTimeLong") -> Column:
+    """``col`` where it is a time that a timestamp can hold, else null."""
+    return F.when(F.col(col).between(*EVENT_RANGE_MS), F.col(col))
+
+
 def event_day(col: str = "eventTimeLong") -> Column:
     """UTC calendar date of an epoch-milliseconds column, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(event_millis(col) / F.lit(86_400_000)).cast("int"))

@@ -39,8 +39,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, h
 
 def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
                     pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of CSV files as a stream; each new file is read once."""
-    reader = (_reader(spark, schema, pattern, False, streaming=True)
+    """CSV files at any depth of a folder as a stream; each new file is read once."""
+    reader = (_reader(spark, schema, pattern, True, streaming=True)
               .option("header", str(header).lower())
               .option("escape", '"'))
     if max_files_per_trigger:

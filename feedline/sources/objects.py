@@ -1,10 +1,9 @@
 """Listing an object store (or any file system) into a manifest DataFrame.
 
 Spark's own file listing hides names starting with ``_`` or ``.`` and skips
-empty files, while an object store lists every key.  Here listing runs on the
-executors with ``pyarrow.fs``: one task lists the first level under the prefix,
-then each sub-folder is listed recursively by a task of its own, so a wide
-bucket is listed in parallel and no listing passes through the Spark driver.
+empty files, while an object store lists every key.  Here folders are opened on
+the executors with ``pyarrow.fs``, level by level, until there are enough of them
+for all tasks; each is then listed to its full depth by one task.
 """
 
 from __future__ import annotations
@@ -15,97 +14,61 @@ from pyspark.sql import functions as F
 
 from feedline.session import materialize
 
-MANIFEST_SCHEMA = "object_key string, size long, mtime_us long"
+LISTING_SCHEMA = "object_key string, size long, mtime_us long, is_dir boolean"
 
-
-# Rows handed back per Arrow batch while listing, so one very large folder
-# streams out of its task instead of being held whole.
+# Rows handed back per Arrow batch while listing.
 LIST_CHUNK = 50_000
 
 
-def _lister(root: str, chunk: int = LIST_CHUNK):
+def _lister(root: str, recursive: bool, chunk: int = LIST_CHUNK):
     # Runs on executors: self-contained, so it pickles by value and needs
     # only pyarrow and pandas there.
-    def frame(keys, sizes, mtimes):
-        return pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
-                             "size": pd.Series(sizes, dtype="int64"),
-                             "mtime_us": pd.Series(mtimes, dtype="Int64")})
-
     def list_folders(batches):
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
         base = base.rstrip("/")
-        keys, sizes, mtimes = [], [], []
         for pdf in batches:
-            for folder in pdf["folder"]:
-                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
-                for info in filesystem.get_file_info(selector):
-                    if info.type == pafs.FileType.File:
-                        path = info.path
-                        keys.append(path[len(base) + 1:] if path.startswith(base + "/") else path)
-                        sizes.append(info.size)
-                        mtimes.append(info.mtime_ns // 1000 if info.mtime_ns is not None else None)
-                        if len(keys) >= chunk:
-                            yield frame(keys, sizes, mtimes)
-                            keys, sizes, mtimes = [], [], []
-        if keys:
-            yield frame(keys, sizes, mtimes)
+            for folder in pdf["object_key"]:
+                selector = pafs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive, allow_not_found=True)
+                found = [info for info in filesystem.get_file_info(selector)
+                         if info.type == pafs.FileType.File or (not recursive and info.type == pafs.FileType.Directory)]
+                for start in range(0, len(found), chunk):
+                    part = found[start:start + chunk]
+                    folders = [info.type == pafs.FileType.Directory for info in part]
+                    yield pd.DataFrame({
+                        "object_key": pd.Series([info.path.removeprefix(base + "/") for info in part], dtype=object),
+                        "size": pd.Series([None if d else i.size for i, d in zip(part, folders)], dtype="Int64"),
+                        "mtime_us": pd.Series([None if d or i.mtime_ns is None else i.mtime_ns // 1000
+                                               for i, d in zip(part, folders)], dtype="Int64"),
+                        "is_dir": pd.Series(folders, dtype=bool)})
     return list_folders
 
 
-def _top_level(root: str, start: str, chunk: int = LIST_CHUNK):
-    # Runs on an executor: one level under the start folder, files and sub-folders.
-    def list_level(batches):
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        base = base.rstrip("/")
-        for _pdf in batches:
-            keys, sizes, mtimes, is_dir = [], [], [], []
-            selector = pafs.FileSelector(start, recursive=False, allow_not_found=True)
-            for info in filesystem.get_file_info(selector):
-                if info.type not in (pafs.FileType.File, pafs.FileType.Directory):
-                    continue
-                path = info.path
-                keys.append(path[len(base) + 1:] if path.startswith(base + "/") else path)
-                directory = info.type == pafs.FileType.Directory
-                is_dir.append(directory)
-                sizes.append(None if directory else info.size)
-                mtimes.append(None if directory or info.mtime_ns is None else info.mtime_ns // 1000)
-                if len(keys) >= chunk:
-                    yield pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
-                                        "size": pd.Series(sizes, dtype="Int64"),
-                                        "mtime_us": pd.Series(mtimes, dtype="Int64"),
-                                        "is_dir": pd.Series(is_dir, dtype=bool)})
-                    keys, sizes, mtimes, is_dir = [], [], [], []
-            if keys:
-                yield pd.DataFrame({"object_key": pd.Series(keys, dtype=object),
-                                    "size": pd.Series(sizes, dtype="Int64"),
-                                    "mtime_us": pd.Series(mtimes, dtype="Int64"),
-                                    "is_dir": pd.Series(is_dir, dtype=bool)})
-    return list_level
-
-
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Every object under ``root/prefix`` at any depth: ``object_key`` (relative to
-    ``root``, unencoded), ``size`` in bytes and ``last_modified``.
+    """Every object whose key starts with ``prefix``, at any depth: ``object_key`` (relative
+    to ``root``, unencoded), ``size`` in bytes and ``last_modified``.
 
-    Nothing is listed on the Spark driver: one task lists the first level,
-    then its sub-folders are spread over tasks that list them recursively.
+    The prefix may end inside a name, as in an object store.  Nothing is listed on
+    the Spark driver.
     """
-    from pyarrow import fs as pafs
-    base = pafs.FileSystem.from_uri(root)[1]
-    base = base.rstrip("/")
-    start = f"{base}/{prefix.strip('/')}" if prefix.strip("/") else base
-    seed = spark.range(1).select(F.lit(start).alias("start"))
-    level = materialize(seed.mapInPandas(_top_level(root, start),
-                                         "object_key string, size long, mtime_us long, is_dir boolean"))
-    shallow = level.filter(~F.col("is_dir")).select("object_key", "size", "mtime_us")
-    folders = level.filter(F.col("is_dir")).select(F.col("object_key").alias("folder"))
-    # Sub-folders spread over up to the cluster's parallelism in tasks.
-    folders = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
-    nested = folders.mapInPandas(_lister(root), MANIFEST_SCHEMA)
-    manifest = shallow.unionByName(nested)
-    if prefix:
-        manifest = manifest.filter(F.col("object_key").startswith(prefix))
-    return manifest.select("object_key", "size",
-                           F.timestamp_micros("mtime_us").alias("last_modified"))
+    tasks = spark.sparkContext.defaultParallelism
+    prefix = prefix.lstrip("/")
+    folder = prefix.rpartition("/")[0]
+    level = spark.createDataFrame([(folder, None, None, True)], LISTING_SCHEMA)
+    found = []
+    while True:
+        # A folder whose name the prefix does not reach into, and which it does not start, is left out.
+        folders = level.filter("is_dir").filter(
+            F.concat("object_key", F.lit("/")).startswith(prefix) | F.lit(prefix).startswith(F.col("object_key"))).select("object_key")
+        n = folders.count()
+        if n == 0 or n >= tasks:
+            break
+        level = materialize(folders.repartition(n).mapInPandas(_lister(root, recursive=False), LISTING_SCHEMA))
+        found.append(level.filter("not is_dir"))
+    # Spread what is left over the tasks.
+    found.append(folders.repartition(tasks, "object_key").mapInPandas(_lister(root, recursive=True), LISTING_SCHEMA))
+    manifest = found[0]
+    for part in found[1:]:
+        manifest = manifest.union(part)
+    return manifest.filter(F.col("object_key").startswith(prefix)).select(
+        "object_key", "size", F.timestamp_micros("mtime_us").alias("last_modified"))

@@ -90,3 +90,30 @@ def test_move_without_delete_keeps_every_source(spark, scratch):
     done = move_objects(list_objects(spark, root), root, os.path.join(scratch, "target")).collect()
     assert {r.action for r in done} <= {"copy", "collision", "skip"}
     assert all(os.path.exists(os.path.join(root, k)) for k in TREE)
+
+
+def test_a_prefix_may_end_inside_a_name_and_deep_trees_are_listed(spark, scratch):
+    root = os.path.join(scratch, "deep")
+    keys = ["top/daily/a.csv", "top/daily/x/y/z.csv", "top/dates/b.csv", "top/other/c.csv", "top/_hidden"]
+    for key in keys:
+        os.makedirs(os.path.dirname(f"{root}/{key}"), exist_ok=True)
+        open(f"{root}/{key}", "w").close()
+    assert sorted(r.object_key for r in list_objects(spark, root).collect()) == sorted(keys)
+    assert sorted(r.object_key for r in list_objects(spark, root, "top/da").collect()) == sorted(keys[:3])
+    assert [r.object_key for r in list_objects(spark, root, "top/daily/x").collect()] == [keys[1]]
+
+
+def test_moving_another_object_of_the_same_name_keeps_both(spark, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    contents = {"a/x.json": "AAA", "b/x.json": "BBB", "c/x.json": "longer"}
+    statuses = []
+    for key, text in contents.items():
+        os.makedirs(os.path.dirname(f"{source}/{key}"))
+        with open(f"{source}/{key}", "w") as f:
+            f.write(text)
+        only = list_objects(spark, source, key)
+        statuses.append(move_objects(only, source, target, delete_source=True).first().status)
+    assert statuses == ["done", "conflict", "conflict"]
+    assert open(f"{target}/archive/x.json").read() == "AAA"
+    assert not os.path.exists(f"{source}/a/x.json")
+    assert open(f"{source}/b/x.json").read() == "BBB" and open(f"{source}/c/x.json").read() == "longer"

@@ -192,7 +192,9 @@ def test_arrivals_convert_each_object_once_across_restarts(spark, scratch):
 
 
 def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
-    rows = _messages()
+    # One clock far ahead, and later a record 20 days behind: neither may shut out anything.
+    ahead_ms = int((BASE + dt.timedelta(days=60_000)).timestamp() * 1000)
+    rows = [(None, bytearray(_case("aa", "clock ahead", ahead_ms, 1).encode()), "cases", 0, 499, BASE, 0), *_messages()]
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
     _write_files(spark, rows, src, 2)
@@ -200,7 +202,7 @@ def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     ck = os.path.join(scratch, "ck")
     drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
-    late_ms = int((BASE - dt.timedelta(days=5)).timestamp() * 1000)
+    late_ms = int((BASE - dt.timedelta(days=20)).timestamp() * 1000)
     extra = rows[:5] + [(None, bytearray(_case("aa", "late place", late_ms, 999).encode()), "cases", 0, 500,
                          BASE + dt.timedelta(days=1), 0)]
     more = os.path.join(scratch, "more")
