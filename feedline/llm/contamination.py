@@ -23,13 +23,20 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(words: str, at: str) -> Column:
-    """The seeds starting at position ``at`` (from 1): mask number and hash, null where a mask reaches past the end."""
-    keys = [F.struct(F.lit(n).alias("mask"), F.when(
-        F.col(at) + len(mask) - 1 <= F.size(words),
-        F.xxhash64(*[F.get(F.col(words), F.col(at) - 1 + i) for i, kept in enumerate(mask) if kept == "1"])).alias("seed"))
-        for n, mask in enumerate(MASKS)]
-    return F.array(*keys)
+def with_seeds(texts: DataFrame, words: str) -> DataFrame:
+    """One row per mask and place (from 0) in each text, with the hash of the words the mask keeps.
+
+    The array ``words`` is replaced by ``mask``, ``place`` and ``seed``.
+    """
+    rest = [c for c in texts.columns if c != words]
+    span = max(map(len, MASKS))
+    hashed = texts.select(*rest, F.transform(words, lambda word: F.xxhash64(word)).alias("_hash"))
+    # Laid beside copies of itself that start later, the text shows each place with the words after it.
+    places = hashed.select(*rest, F.posexplode(F.arrays_zip(*[
+        F.slice("_hash", i + 1, F.size("_hash")).alias(f"w{i}") for i in range(span)])).alias("place", "_near"))
+    seeds = [F.struct(F.lit(n).alias("mask"), F.when(F.col(f"_near.w{len(mask) - 1}").isNotNull(), F.xxhash64(
+        *[F.col(f"_near.w{i}") for i, use in enumerate(mask) if use == "1"])).alias("seed")) for n, mask in enumerate(MASKS)]
+    return places.select(*rest, "place", F.inline(F.array(*seeds))).filter("seed is not null")
 
 
 def _agreement(stretch: int, allowed: int) -> Column:
@@ -56,17 +63,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13,
     """
     items = materialize(benchmark.select("item_id", plain_words(F.col("text")).alias("_item")).filter(
         F.size("_item") >= min(map(len, MASKS))).groupBy("_item").agg(F.min("item_id").alias("item_id")))
-    seeds = items.withColumn("_place", F.explode(F.sequence(F.lit(1), F.size("_item")))).select(
-        "item_id", "_item", "_place", F.inline(_seeds("_item", "_place"))).filter("seed is not null")
-    probes = docs.select("doc_id", plain_words(F.col("text")).alias("_words")).filter(F.size("_words") >= min(map(len, MASKS)))
-    probes = probes.select("doc_id", "_words", F.explode(F.sequence(F.lit(1), F.size("_words"))).alias("_at")).select(
-        "doc_id", "_words", "_at", F.inline(_seeds("_words", "_at"))).filter("seed is not null")
-    hits = probes.join(bounded_broadcast(seeds), ["mask", "seed"])
-    shift = F.col("_at") - F.col("_place")
-    aligned = hits.select("doc_id", "item_id", "_item", shift.alias("position"),
-                          F.slice("_words", F.greatest(shift, F.lit(0)) + 1, F.size("_item") + F.least(shift, F.lit(0))).alias("_part"),
-                          F.slice("_item", F.greatest(-shift, F.lit(0)) + 1, F.size("_item")).alias("_item_part"))
-    trimmed = aligned.withColumn("_item_part", F.slice("_item_part", 1, F.size("_part")))
+    wanted = with_seeds(items, "_item").withColumnRenamed("place", "item_place")
+    probes = docs.select("doc_id", plain_words(F.col("text")).alias("_words"))
+    hits = materialize(with_seeds(probes, "_words").join(bounded_broadcast(wanted), ["mask", "seed"]).select(
+        F.col("doc_id").alias("_doc"), "item_id", (F.col("place") - F.col("item_place")).alias("position")).distinct())
+    # Only documents with a hit are read again, to lay the benchmark text beside them.
+    beside = docs.select("doc_id", "text").join(
+        bounded_broadcast(hits), F.col("doc_id").eqNullSafe(F.col("_doc"))).join(bounded_broadcast(items), "item_id").select(
+        "doc_id", "item_id", "_item", "position", plain_words(F.col("text")).alias("_words"))
+    before = F.greatest(-F.col("position"), F.lit(0))
+    aligned = beside.withColumn("_part", F.slice("_words", F.greatest("position", F.lit(0)) + 1, F.size("_item") - before))
+    trimmed = aligned.withColumn("_item_part", F.slice("_item", before + 1, F.size("_part")))
     found = trimmed.select("doc_id", "item_id", "position", _agreement(stretch, allowed).alias("matched")).filter("matched is not null")
     return found.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("matched", -F.col("position"))).alias("best")).select(
