@@ -130,12 +130,14 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 2000, landmarks:
     if not rows:
         return LanguageModel([], np.zeros((SLOTS, 1), np.float32))
     languages = sorted({lang for lang, _ in rows})
-    units = _unit(np.unpackbits(np.frombuffer(b"".join(b for _, b in rows), np.uint8)).reshape(len(rows), SLOTS))
+    packed = np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), -1)
     sides = np.array([[1.0 if lang == name else -1.0 for name in languages] for lang, _ in rows])
-    picked = units[np.random.default_rng(seed).permutation(len(units))[:landmarks]]
+    picked = _unit(np.unpackbits(packed[np.random.default_rng(seed).permutation(len(rows))[:landmarks]], axis=1))
     # Nyström: minimise |K_nm a - y|^2 + ridge * n * a' K_mm a over the landmark coefficients a.
-    across, among = (units @ picked.T).astype(float), (picked @ picked.T).astype(float)
-    normal = across.T @ across + ridge * len(units) / len(languages) * among + 1e-6 * np.eye(len(picked))
+    across = np.concatenate([_unit(np.unpackbits(packed[i:i + BATCH], axis=1)) @ picked.T
+                             for i in range(0, len(rows), BATCH)]).astype(float)
+    among = (picked @ picked.T).astype(float)
+    normal = across.T @ across + ridge * len(rows) / len(languages) * among + 1e-6 * np.eye(len(picked))
     coefficients = np.linalg.solve(normal, across.T @ sides)
     return LanguageModel(languages, (picked.T @ coefficients).astype(np.float32))
 
