@@ -1,7 +1,7 @@
 """Arrival-driven ingestion: arrival notices choose which landed objects to convert.
 
 A stream of notices is decoded into notified keys.  For each micro-batch,
-keys of the landing bucket are matched against the bucket inventory; each
+keys of the landing bucket are looked up in the bucket as it is then; each
 existing object not converted before is read by the conversion job of its
 kind, and its rows are tagged with the object's key.  Missing objects are
 reported, never failed on.  The stream checkpoint records which notices were
@@ -13,6 +13,7 @@ batch id and is replaced on a replay.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,14 @@ from feedline.functions.stamps import stamp_epoch
 from feedline.plans import conversions
 from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
 from feedline.sinks.files import write_parquet_stream
-from feedline.sources.files import read_csv, relative_key
+from feedline.sources.files import literal_path, read_csv, relative_key
+from feedline.sources.objects import existing_objects
 from feedline.streaming.controls import with_checkpoint, with_trigger
 from feedline.session import materialize
 
+# Files that one read job of a conversion takes at most; a micro-batch may need several jobs.
+FILES_PER_READ = 10_000
+
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("uri", T.StringType()),
@@ -65,43 +70,40 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, inventory: DataFrame,
-                             bucket_root: str, output: str, checkpoint: str,
-                             bucket: str = LANDING_BUCKET, interval: str | None = None,
-                             drain: bool = False) -> StreamingQuery:
+def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, bucket_root: str,
+                             output: str, checkpoint: str, bucket: str = LANDING_BUCKET,
+                             interval: str | None = None, drain: bool = False) -> StreamingQuery:
     """Convert each newly notified object once, by the job of its kind.
 
-    ``notices`` is a stream with ``event_id``, ``received_at`` and ``body``;
-    ``inventory`` lists the bucket's keys.  Outputs under ``output``:
-    ``<kind>/batch_id=N`` (converted rows with ``object_key``), ``arrivals``
-    (per-batch notice summary) and ``converted`` (the ledger of done keys).
+    ``notices`` is a stream with ``event_id``, ``received_at`` and ``body``.  Outputs
+    under ``output``: ``<kind>/batch_id=N`` (converted rows with ``object_key``),
+    ``arrivals`` (per-batch notice summary) and ``converted`` (the ledger of done keys).
     """
-    keys_only = inventory.select("object_key")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        summary = materialize(arrivals(notified_objects(batch), keys_only, bucket))
+        notified = materialize(notified_objects(batch))
+        named = notified.filter((F.col("bucket") == bucket) & F.col("object_key").isNotNull()).select("object_key").distinct()
+        summary = materialize(arrivals(notified, existing_objects(named, bucket_root), bucket))
         summary.write.mode("overwrite").parquet(f"{output}/arrivals/batch_id={batch_id}")
-        todo = summary.filter(F.col("exists") & F.col("kind").isin(*CONVERTERS))
+        accepted = F.lit(False)
+        for kind, (accepts, _) in CONVERTERS.items():
+            accepted = accepted | ((F.col("kind") == kind) & accepts(F.col("object_key")))
+        todo = summary.filter(F.col("exists") & accepted)
         done = _ledger(s, f"{output}/converted")
         if done is not None:
             todo = todo.join(done.filter(F.col("batch_id") != batch_id).select("object_key"),
                              "object_key", "left_anti")
-        converted = []
-        for kind, (accepts, reader) in CONVERTERS.items():
-            mine = todo.filter((F.col("kind") == kind) & accepts(F.col("object_key")))
-            # The paths of one micro-batch, bounded by the trigger's size.
-            keys = [r[0] for r in mine.select("object_key").collect()]
-            if not keys:
-                continue
-            paths = [f"{bucket_root.rstrip('/')}/{k}" for k in keys]
-            rows = reader(s, paths).withColumn(
-                "object_key", relative_key(F.col("_metadata.file_path"), bucket_root))
-            rows.write.mode("overwrite").parquet(f"{output}/{kind}/batch_id={batch_id}")
-            converted.extend(keys)
-        ledger_rows = s.createDataFrame([(k, batch_id) for k in converted],
-                                        "object_key string, batch_id long")
-        ledger_rows.write.mode("overwrite").parquet(f"{output}/converted/batch_id={batch_id}")
+        todo = materialize(todo.select("object_key", "kind"))
+        for kind, (_, reader) in CONVERTERS.items():
+            keys = (r[0] for r in todo.filter(F.col("kind") == kind).select("object_key").toLocalIterator())
+            mode = "overwrite"
+            while group := list(islice(keys, FILES_PER_READ)):
+                rows = reader(s, [literal_path(f"{bucket_root.rstrip('/')}/{key}") for key in group]).withColumn(
+                    "object_key", relative_key(F.col("_metadata.file_path"), bucket_root))
+                rows.write.mode(mode).parquet(f"{output}/{kind}/batch_id={batch_id}")
+                mode = "append"
+        todo.select("object_key").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "overwrite").parquet(f"{output}/converted/batch_id={batch_id}")
 
     writer = notices.writeStream.foreachBatch(apply)
     return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()

@@ -230,8 +230,8 @@ def enrich_cases_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.select(F.from_json("value", ENRICHED_SCHEMA).alias("r")).select("r.*")
 
 
-def enriched_case_table(path: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(path, ENRICHED_KEYS, buckets)
+def enriched_case_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ENRICHED_KEYS)
 
 
 def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table: KeyedTable,
@@ -255,7 +255,7 @@ def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table
 def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment upsert over the case topic; return the keyed table."""
     run = run_dir(spark, "upsert_enriched_cases")
-    table = enriched_case_table(f"{run}/table", buckets=16)
+    table = enriched_case_table(f"{run}/table")
     drain(enrich_to_table(spark, case_topic(tables_dir), _lookup(spark, tables_dir), table,
                           f"{run}/checkpoint", starting_offsets="earliest", drain=True,
                           log=f"{run}/upsert_log"))
@@ -418,7 +418,7 @@ def hourly_counts_stream(spark: SparkSession, source: Topic, table: KeyedTable,
 def stream_hourly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly case counts per country code over the whole case topic."""
     run = run_dir(spark, "stream_hourly_case_counts")
-    table = KeyedTable(f"{run}/table", ("country_code", "window_start"), 16)
+    table = KeyedTable(f"{run}/table", ("country_code", "window_start"))
     drain(hourly_counts_stream(spark, case_topic(tables_dir), table, f"{run}/checkpoint",
                                starting_offsets="earliest", drain=True))
     return read_keyed_table(spark, table).select("country_code", "window_start", "n_records",

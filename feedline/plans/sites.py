@@ -19,8 +19,8 @@ SITE_COLUMNS = SITE_SCHEMA.fieldNames()
 SITE_ORDER = ["updated_at", "site_name", "city", "country_code", "postal_code", "latitude", "longitude"]
 
 
-def site_table(path: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(path, SITE_KEYS, buckets)
+def site_table(path: str) -> KeyedTable:
+    return KeyedTable(path, SITE_KEYS)
 
 
 def load_sites(spark: SparkSession, loads: DataFrame, table: KeyedTable) -> UpsertResult:

@@ -5,6 +5,8 @@ Every reader accepts a declared schema so that production runs skip inference.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +76,11 @@ def read_text(spark: SparkSession, path: str | list[str], pattern: str | None =
     return _reader(spark, None, pattern, recursive).text(path, wholetext=whole_file)
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader, with characters escaped that would make it a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def _local_form(path: str) -> str:
     """A path without a ``file:`` scheme and with one leading slash."""
     if path.startswith("file:"):

@@ -72,3 +72,15 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         manifest = manifest.union(part)
     return manifest.filter(F.col("object_key").startswith(prefix)).select(
         "object_key", "size", F.timestamp_micros("mtime_us").alias("last_modified"))
+
+
+def existing_objects(keys: DataFrame, root: str) -> DataFrame:
+    """The ``object_key`` of every row of ``keys`` that is an object under ``root`` now, looked up on the executors."""
+    def look_up(batches):
+        from pyarrow import fs as pafs
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        for pdf in batches:
+            infos = filesystem.get_file_info([f"{base.rstrip('/')}/{key}" for key in pdf["object_key"]])
+            yield pdf[[info.type == pafs.FileType.File for info in infos]]
+
+    return keys.select("object_key").mapInPandas(look_up, "object_key string")

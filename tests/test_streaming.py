@@ -101,7 +101,7 @@ def test_hourly_counts_across_micro_batches(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
     _write_files(spark, rows, src, 3)
-    table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"), 4)
+    table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"))
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     q = drain(cases.hourly_counts_stream(spark, topic, table, os.path.join(scratch, "ck"), drain=True))
     assert len(q.recentProgress) >= 3
@@ -124,7 +124,7 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     _write_files(spark, rows, src, 3)
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     lookup = spark.createDataFrame([("aa", "Name A"), ("aa", "Name A2")], "country_code string, country_name string")
-    table = cases.enriched_case_table(os.path.join(scratch, "table"), buckets=4)
+    table = cases.enriched_case_table(os.path.join(scratch, "table"))
     ck = os.path.join(scratch, "ck")
     rejected = []
     drain(cases.enrich_to_table(spark, topic, lookup, table, ck, drain=True,
@@ -159,13 +159,14 @@ def _notice(event_id, key):
 def test_arrivals_convert_each_object_once_across_restarts(spark, scratch):
     from feedline.plans import arrivals
     bucket = os.path.join(scratch, "bk")
-    files = {"landing/drops/d1/a.csv": "1,alpha\n2,\n", "landing/drops/d1/b.csv": "3,gamma\n",
-             "landing/misc/x.txt": "other"}
-    for key, body in files.items():
+
+    def put(key, body):
         os.makedirs(os.path.dirname(os.path.join(bucket, key)), exist_ok=True)
         with open(os.path.join(bucket, key), "w") as fh:
             fh.write(body)
-    inventory = spark.createDataFrame([(k,) for k in files], "object_key string")
+
+    put("landing/drops/d1/a.csv", "1,alpha\n2,\n")
+    put("landing/misc/x.txt", "other")
     notices_dir = os.path.join(scratch, "notices")
     os.makedirs(notices_dir)
     # Arrival notices made up for the test; one names an object that does not exist.
@@ -176,18 +177,24 @@ def test_arrivals_convert_each_object_once_across_restarts(spark, scratch):
     def run():
         stream = (spark.readStream.schema("event_id long, received_at timestamp, body string")
                   .option("pathGlobFilter", "*.parquet").parquet(notices_dir))
-        drain(arrivals.ingest_on_arrival_stream(spark, stream, inventory, bucket, out, ck, bucket="bk",
+        drain(arrivals.ingest_on_arrival_stream(spark, stream, bucket, out, ck, bucket="bk",
                                                 drain=True))
     run()
+    # Both land after the first run; the second key looks like a pattern for the decoy beside it.
+    put("landing/drops/d1/b.csv", "3,gamma\n")
+    put("landing/drops/d1/c[1].csv", "4,delta\n")
+    put("landing/drops/d1/c1.csv", "5,decoy\n")
     _notice_file(spark, notices_dir, "n2.parquet", [_notice(3, "landing/drops/d1/a.csv"),
                                                     _notice(4, "landing/drops/d1/b.csv"),
+                                                    _notice(6, "landing/drops/d1/c[1].csv"),
                                                     _notice(5, "landing/misc/x.txt")])
     run()
     converted = sorted((r.object_key, r.text or "") for r in spark.read.parquet(os.path.join(out, "drops")).collect())
     assert converted == [("landing/drops/d1/a.csv", ""), ("landing/drops/d1/a.csv", "alpha"),
-                         ("landing/drops/d1/b.csv", "gamma")]
+                         ("landing/drops/d1/b.csv", "gamma"), ("landing/drops/d1/c[1].csv", "delta")]
     report = {r.object_key: (r.n_notices, r.exists, r.kind) for r in arrivals.arrival_report(spark, out).collect()}
     assert report == {"landing/drops/d1/a.csv": (2, True, "drops"), "landing/drops/d1/b.csv": (1, True, "drops"),
+                      "landing/drops/d1/c[1].csv": (1, True, "drops"),
                       "landing/drops/d1/missing.csv": (1, False, "drops"), "landing/misc/x.txt": (1, True, "other")}
 
 
@@ -198,7 +205,7 @@ def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
     _write_files(spark, rows, src, 2)
-    table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"), 4)
+    table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"))
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     ck = os.path.join(scratch, "ck")
     drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
@@ -297,7 +304,7 @@ def test_update_mode_on_memory_topic_and_upsert_log(spark, scratch):
     assert spark.sql("SELECT count(*) AS n FROM relay_memory").first().n == len(rows)
     log = os.path.join(scratch, "log")
     lookup = spark.createDataFrame([("aa", "A")], "country_code string, country_name string")
-    table = cases.enriched_case_table(os.path.join(scratch, "table"), buckets=2)
+    table = cases.enriched_case_table(os.path.join(scratch, "table"))
     drain(cases.enrich_to_table(spark, topic, lookup, table, os.path.join(scratch, "ck2"), drain=True, log=log))
     logged = spark.read.schema(UPSERT_LOG_SCHEMA).parquet(log).collect()
     assert sorted(r.batch_id for r in logged) == [0, 1]
