@@ -25,10 +25,10 @@ from feedline.operators.enrich import bounded_broadcast, enrich
 from feedline.operators.latest import latest_per_key
 from feedline.operators.projections import decode_messages, flatten_fields
 from feedline.plans.common import case_output_schema, decode_cases, event_day, event_millis
-from feedline.session import run_dir
+from feedline.session import materialize, run_dir
 from feedline.sinks.files import write_parquet_stream
 from feedline.sinks.keyed import KeyedTable, read_keyed_table, upsert_stream
-from feedline.sinks.topics import write_topic
+from feedline.sinks.topics import write_topic, write_topic_batch
 from feedline.sources.tables import read_table, table_path
 from feedline.sources.topics import Topic, file_topic, read_topic, read_topic_batch, table_topic
 from feedline.streaming.controls import LANDING_INTERVAL, drain, with_checkpoint, with_trigger
@@ -74,20 +74,23 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_cases(spark: SparkSession, source: Topic, target: str, checkpoint: str,
                starting_offsets: str = "latest", interval: str | None = LANDING_INTERVAL,
                drain: bool = False, ingest_time: bool = False,
-               by_day: bool = False) -> StreamingQuery:
+               by_day: bool = False, tasks_per_day: int = 4) -> StreamingQuery:
     """Decode case records and append the twelve case fields to a Parquet folder.
 
     ``ingest_time`` adds ``insert_timestamp``, the processing time of each
     micro-batch.  ``by_day`` adds ``event_day`` (UTC date of the event time) and
     partitions the folder by it, so late records land in their event's day.
-    No shuffle: every micro-batch is decoded and written where it is read.
+    Its rows are first dealt to ``tasks_per_day`` tasks a day, which bounds the files
+    that a micro-batch adds to a day.  Else nothing is shuffled: every micro-batch is
+    decoded and written where it is read.
     """
     cases = decode_cases(spark, read_topic(spark, source, starting_offsets))
     partition_by = None
     if ingest_time:
         cases = stamp_timestamp(cases, "insert_timestamp")
     if by_day:
-        cases = cases.withColumn("event_day", event_day())
+        turn = F.pmod(F.xxhash64(*cases.columns), F.lit(tasks_per_day))
+        cases = cases.withColumn("event_day", event_day()).repartition(F.col("event_day"), turn)
         partition_by = ["event_day"]
     return write_parquet_stream(cases, target, checkpoint, interval, drain, partition_by)
 
@@ -202,21 +205,39 @@ def quarantine_case_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Enrichment ------------------------------------------------------------
 
+# A lookup as it is now, or a function that loads it anew for every micro-batch.
+Lookup = DataFrame | Callable[[SparkSession], DataFrame]
+
+
+def add_country_name(cases: DataFrame, lookup: DataFrame, others: list[str]) -> DataFrame:
+    """The seven published columns of decoded case records, then the ``others``."""
+    return enrich(cases, lookup, "country_code", ["country_name"]).select(*ENRICHED_FIELDS, *others)
+
+
 def enriched_cases(spark: SparkSession, messages: DataFrame, lookup: DataFrame,
                    keep: list[str] | None = None, extra_fields: list[str] | None = None) -> DataFrame:
     """Decoded case records joined to the lookup: the seven published columns,
     then any ``extra_fields`` of the record and the message columns in ``keep``."""
     keep = list(keep or [])
-    cases = decode_cases(spark, messages, keep=keep)
-    joined = enrich(cases, lookup, "country_code", ["country_name"])
-    return joined.select(*ENRICHED_FIELDS, *(extra_fields or []), *keep)
+    return add_country_name(decode_cases(spark, messages, keep=keep), lookup, [*(extra_fields or []), *keep])
 
 
-def enrich_to_topic(spark: SparkSession, source: Topic, lookup: DataFrame, target: Topic,
+def enrich_to_topic(spark: SparkSession, source: Topic, lookup: Lookup, target: Topic,
                     checkpoint: str, starting_offsets: str = "latest",
                     interval: str | None = None, drain: bool = False) -> StreamingQuery:
-    """Publish each enriched case record as one JSON object; null fields are omitted."""
-    rows = enriched_cases(spark, read_topic(spark, source, starting_offsets), lookup)
+    """Publish each enriched case record as one JSON object; null fields are omitted.
+
+    With a lookup that is loaded anew, a change to it shows from the next micro-batch
+    on, and a recorded topic too gets the last uncommitted micro-batch again after a failure.
+    """
+    messages = read_topic(spark, source, starting_offsets)
+    if callable(lookup):
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            write_topic_batch(fjson.encode_json(add_country_name(batch, lookup(batch.sparkSession), [])), target)
+
+        writer = decode_cases(spark, messages).writeStream.foreachBatch(publish)
+        return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()
+    rows = enriched_cases(spark, messages, lookup)
     return write_topic(fjson.encode_json(rows), target, checkpoint, "update", interval, drain)
 
 
@@ -234,7 +255,7 @@ def enriched_case_table(path: str) -> KeyedTable:
     return KeyedTable(path, ENRICHED_KEYS)
 
 
-def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table: KeyedTable,
+def enrich_to_table(spark: SparkSession, source: Topic, lookup: Lookup, table: KeyedTable,
                     checkpoint: str, starting_offsets: str = "latest",
                     interval: str | None = None, drain: bool = False,
                     on_result=None, log: str | None = None) -> StreamingQuery:
@@ -243,13 +264,18 @@ def enrich_to_table(spark: SparkSession, source: Topic, lookup: DataFrame, table
     Rows with a null key part are rejected and counted (see ``on_result``).  A
     row replaces the stored one only when it is not older by event time, then
     broker time, partition, offset and country name, so replaying a
-    micro-batch leaves the table unchanged.
+    micro-batch leaves the table unchanged.  A lookup that is loaded anew shows its
+    changes from the next micro-batch on.
     """
-    rows = enriched_cases(spark, read_topic(spark, source, starting_offsets), lookup,
-                          keep=["timestamp", "partition", "offset"], extra_fields=["eventTimeLong"])
-    rows = rows.withColumnRenamed("timestamp", "broker_time")
-    return upsert_stream(rows, table, checkpoint, ENRICHED_ORDER, "if_not_older",
-                         interval, drain, on_result, log)
+    keep = ["timestamp", "partition", "offset"]
+    cases = decode_cases(spark, read_topic(spark, source, starting_offsets), keep=keep)
+
+    def named(rows: DataFrame) -> DataFrame:
+        current = lookup(rows.sparkSession) if callable(lookup) else lookup
+        return add_country_name(rows, current, ["eventTimeLong", *keep]).withColumnRenamed("timestamp", "broker_time")
+
+    return upsert_stream(cases if callable(lookup) else named(cases), table, checkpoint, ENRICHED_ORDER, "if_not_older",
+                         interval, drain, on_result, log, named if callable(lookup) else None)
 
 
 def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,7 +507,7 @@ def messages_from_time(messages: DataFrame, start: dt.datetime) -> DataFrame:
     firsts = (messages.filter(F.col("timestamp") >= start_ts)
               .groupBy("topic", "partition").agg(F.min("offset").alias("_first")))
     # One row per topic partition: small, and checked before it is broadcast.
-    firsts = bounded_broadcast(firsts)
+    firsts = bounded_broadcast(materialize(firsts))
     joined = messages.join(firsts, ["topic", "partition"])
     return joined.filter(F.col("offset") >= F.col("_first")).select(*schemas.MESSAGE_COLUMNS)
 

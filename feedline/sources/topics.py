@@ -74,7 +74,7 @@ def table_topic(tables_dir: str, table: str, name: str | None = None) -> Topic:
 
 
 def kafka_source_options(topic: Topic, starting_offsets: str = "latest",
-                         fail_on_data_loss: bool = True,
+                         fail_on_data_loss: bool | None = None,
                          max_offsets_per_trigger: int | None = None,
                          starting_timestamp: int | None = None,
                          min_partitions: int | None = None) -> dict[str, str]:
@@ -82,9 +82,11 @@ def kafka_source_options(topic: Topic, starting_offsets: str = "latest",
 
     ``min_partitions`` splits the offset ranges of a micro-batch into at least
     that many tasks, so a topic with few partitions still uses the cluster.
+    Without ``fail_on_data_loss``, the topic's own ``failOnDataLoss`` option holds.
     """
-    opts = {**dict(topic.options), "subscribe": topic.name,
-            "failOnDataLoss": str(bool(fail_on_data_loss)).lower()}
+    opts = {**dict(topic.options), "subscribe": topic.name}
+    if fail_on_data_loss is not None:
+        opts["failOnDataLoss"] = str(fail_on_data_loss).lower()
     if starting_timestamp is not None:
         opts["startingTimestamp"] = str(int(starting_timestamp))
     else:
@@ -97,7 +99,7 @@ def kafka_source_options(topic: Topic, starting_offsets: str = "latest",
 
 
 def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "latest",
-               fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
+               fail_on_data_loss: bool | None = None, max_offsets_per_trigger: int | None = None,
                max_files_per_trigger: int | None = None,
                starting_timestamp: int | None = None,
                min_partitions: int | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def read_topic(spark: SparkSession, topic: Topic, starting_offsets: str = "lates
 def read_topic_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     """The whole retained content of a topic as a batch DataFrame."""
     if topic.is_kafka:
-        opts = kafka_source_options(topic, "earliest", True)
+        opts = kafka_source_options(topic, "earliest")
         opts["endingOffsets"] = "latest"
         return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.format(topic.format).schema(MESSAGE_SCHEMA)

@@ -67,6 +67,8 @@ def test_kafka_options_carry_start_and_security():
     assert opts["kafka.bootstrap.servers"] == "b1:9093,b2:9093"
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
     assert opts["kafka.ssl.truststore.location"] == "/etc/ts.jks"
+    tolerant = kafka_topic("cases", "b1:9093", {"failOnDataLoss": "false"})
+    assert kafka_source_options(tolerant)["failOnDataLoss"] == "false"
     by_time = kafka_source_options(topic, starting_timestamp=1777593600000)
     assert by_time["startingTimestamp"] == "1777593600000" and "startingOffsets" not in by_time
 

@@ -287,6 +287,27 @@ def test_refreshing_lookup_is_seen_from_the_next_batch(spark, scratch):
     assert {r.batch_id: sorted(r.names) for r in got} == {0: ["Old name"], 1: ["New name"]}
 
 
+def test_lookup_changes_reach_published_messages_and_the_table(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    _write_files(spark, _messages(), src, 2)
+    topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
+    target = file_topic("enriched", os.path.join(scratch, "enriched"))
+    loads = []
+
+    def load(session):
+        loads.append(f"Name {len(loads)}")
+        return session.createDataFrame([("aa", loads[-1])], "country_code string, country_name string")
+
+    drain(cases.enrich_to_topic(spark, topic, load, target, os.path.join(scratch, "ck1"), "earliest", drain=True))
+    names = {json.loads(r.value).get("country_name") for r in spark.read.parquet(target.path).collect()}
+    assert names - {None} == {"Name 0", "Name 1"} == set(loads)
+    table = cases.enriched_case_table(os.path.join(scratch, "table"))
+    drain(cases.enrich_to_table(spark, topic, load, table, os.path.join(scratch, "ck2"), "earliest", drain=True))
+    stored = {r.country_name for r in read_keyed_table(spark, table).filter("country_code = 'aa'").collect()}
+    assert len(loads) == 4 and stored and stored <= {"Name 2", "Name 3"}
+
+
 def test_update_mode_on_memory_topic_and_upsert_log(spark, scratch):
     from feedline.operators.projections import decode_messages
     from feedline.sinks.keyed import UPSERT_LOG_SCHEMA
