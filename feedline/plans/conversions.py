@@ -60,10 +60,12 @@ def convert_daily_reports(spark: SparkSession, source: str | list[str], target:
     return rows
 
 
-def typed_daily_reports(df: DataFrame) -> DataFrame:
+def typed_daily_reports(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Daily report text turned into a date, counts and coordinates; values that do
-    not parse become null and text columns are copied unchanged."""
+    not parse become null and text columns are copied unchanged.  Columns in ``keep``
+    are carried along."""
     return df.select(
+        *(keep or []),
         F.col("ID").alias("id"),
         text.strict_us_date("Updated").alias("report_date"),
         *[text.strict_count(c).alias(n) for c, n in zip(
