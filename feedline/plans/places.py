@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedline.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from feedline.operators.latest import latest_per_key
 from feedline.plans.cases import case_topic
 from feedline.plans.common import decode_cases, event_day
@@ -20,7 +21,6 @@ from feedline.sources.topics import read_topic_batch, table_topic
 
 PLACE = ["country_code", "location"]
 ARRIVAL = ["timestamp", "partition", "offset"]
-EARTH_RADIUS_KM = 6371.0
 
 
 def _plain(name: str) -> Column:
@@ -113,10 +113,9 @@ def cases_around(sites: DataFrame, places: DataFrame, within_km: float = 50.0) -
     spots = _on_globe(sites.select("latitude", "longitude").distinct())
     for axis in "xyz":
         spots = spots.withColumn(f"c{axis}", F.explode(F.sequence(cube(axis) - 1, cube(axis) + 1)))
-    found = _on_globe(places).select("confirmed", "dead", *[F.col(a).alias(f"p{a}") for a in "xyz"],
+    found = _on_globe(places).select("confirmed", "dead", F.col("latitude").alias("place_lat"), F.col("longitude").alias("place_lon"),
                                      *[cube(a).alias(f"c{a}") for a in "xyz"])
-    straight = F.sqrt(sum((F.col(a) - F.col(f"p{a}")) ** 2 for a in "xyz"))
-    km = 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("place_lat"), F.col("place_lon"))
     near = spots.join(found, ["cx", "cy", "cz"]).withColumn("km", km).filter(F.col("km") <= within_km)
     figures = near.groupBy("latitude", "longitude").agg(
         F.count("*").alias("n_places"), F.sum("confirmed").alias("confirmed"), F.sum("dead").alias("dead"),

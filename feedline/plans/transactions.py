@@ -12,11 +12,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedline.functions import text
+from feedline.functions.geo import great_circle_km
 from feedline.operators.dedupe import DELIVERY_KEY, dedupe_deliveries
 from feedline.operators.latest import latest_per_key
 from feedline.session import materialize, run_dir
@@ -27,7 +28,10 @@ from feedline.streaming.controls import drain
 TXN_TABLE = "txn_messages"
 FLAG_FIELD = 10
 CARD_FIELD = 0
+TIME_FIELD = 1
 AMOUNT_FIELD = 4
+LATITUDE_FIELD = 8
+LONGITUDE_FIELD = 9
 TRANS_NUM_FIELD = 11
 
 
@@ -63,6 +67,45 @@ def split_transaction_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_transactions(read_topic_batch(spark, txn_topic(tables_dir)))
 
 
+def located_transactions(messages: DataFrame) -> DataFrame:
+    """Card, time in epoch seconds and place of each delivered record that has a valid time and coordinates."""
+    written = text.field("fields", TIME_FIELD)
+    time = F.when(written.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.try_to_timestamp(F.concat(written, F.lit("Z"))))
+    return with_fields(messages, ["partition", "offset"]).select(
+        "partition", "offset", text.field("fields", CARD_FIELD).alias("cc_num"), F.unix_seconds(time).alias("at"),
+        text.strict_decimal(text.field("fields", LATITUDE_FIELD)).alias("lat"),
+        text.strict_decimal(text.field("fields", LONGITUDE_FIELD)).alias("lon")).filter(
+        F.col("at").isNotNull() & F.col("cc_num").isNotNull() & F.col("lat").between(-90, 90)
+        & F.col("lon").between(-180, 180)).dropDuplicates(["partition", "offset"])
+
+
+def impossible_trips(located: DataFrame, least_km: float = 100.0, most_kmh: float = 900.0) -> DataFrame:
+    """Records too far from the card's record before them to be reached in the time between.
+
+    Records are compared within each card and hour, and the first of an hour with the
+    last of the card's hour before it, so a card with very many records is still
+    spread over many tasks.
+    """
+    order = ["at", "partition", "offset"]
+    record = F.struct(*order, "lat", "lon")
+    hours = located.withColumn("hour", F.floor(F.col("at") / 3600)).withColumn("record", record)
+    lasts = hours.groupBy("cc_num", "hour").agg(F.max("record").alias("last"))
+    carried = lasts.select("cc_num", "hour", F.lag("last").over(Window.partitionBy("cc_num").orderBy("hour")).alias("carried"))
+    within = F.lag("record").over(Window.partitionBy("cc_num", "hour").orderBy(*order))
+    pairs = hours.withColumn("before", within).join(carried, ["cc_num", "hour"]).withColumn(
+        "before", F.coalesce("before", "carried"))
+    trips = pairs.select(
+        "partition", "offset", "cc_num", F.col("before.partition").alias("prev_partition"),
+        F.col("before.offset").alias("prev_offset"), (F.col("at") - F.col("before.at")).alias("seconds"),
+        great_circle_km(F.col("lat"), F.col("lon"), F.col("before.lat"), F.col("before.lon")).alias("km"))
+    return trips.filter((F.col("km") > least_km) & (F.col("km") * 3600 > F.col("seconds") * most_kmh))
+
+
+def impossible_card_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card transactions that their card cannot have travelled to since the one before."""
+    return impossible_trips(located_transactions(read_topic_batch(spark, txn_topic(tables_dir))))
+
+
 def flagged(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records with at least 11 fields whose flag (field 10) is the integer 1.
 

@@ -26,3 +26,20 @@ FROM (
   FROM {_FIELDS} WHERE t IS NOT NULL AND len(f) >= 11)
 GROUP BY cc_num HAVING sum(CAST(flagged AS BIGINT)) > 0
 """
+
+IMPOSSIBLE_CARD_TRAVEL_SQL = r"""
+WITH parts AS (SELECT DISTINCT "partition" AS p, "offset" AS o, string_split(decode(value), '|') AS f FROM txn_messages),
+located AS (
+  SELECT p, o, f[1] AS card, CAST(epoch(try_strptime(f[2], '%Y-%m-%d %H:%M:%S')) AS BIGINT) AS sec,
+         radians(TRY_CAST(trim(f[9], ' ') AS DOUBLE)) AS lat, radians(TRY_CAST(trim(f[10], ' ') AS DOUBLE)) AS lon
+  FROM parts WHERE regexp_full_match(f[2], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    AND regexp_full_match(trim(f[9], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(trim(f[10], ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')),
+pairs AS (
+  SELECT *, lag(p) OVER w AS pp, lag(o) OVER w AS po, sec - lag(sec) OVER w AS seconds, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+  FROM located WHERE sec IS NOT NULL AND abs(degrees(lat)) <= 90 AND abs(degrees(lon)) <= 180
+  WINDOW w AS (PARTITION BY card ORDER BY sec, p, o))
+SELECT p AS "partition", o AS "offset", card AS cc_num, pp AS prev_partition, po AS prev_offset, seconds,
+       6371 * acos(greatest(-1, least(1, sin(lat) * sin(lat0) + cos(lat) * cos(lat0) * cos(lon - lon0)))) AS km
+FROM pairs WHERE km > 100 AND km * 3600 > seconds * 900
+"""

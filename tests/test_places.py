@@ -1,16 +1,17 @@
-"""Case figures per place against the SQL stating them, and around the 180th meridian and a pole."""
+"""Case figures per place and card travel against the SQL stating them, and around the 180th meridian and a pole."""
 
 from __future__ import annotations
 
 import pytest
 
-from feedline.plans import places, places_sql
+from feedline.plans import places, places_sql, transactions, transactions_sql
 from tests.oracle import assert_same_rows
 
 QUERIES = {
     "daily_new_cases_per_country": (places.daily_new_cases_per_country, places_sql.DAILY_NEW_CASES_PER_COUNTRY_SQL),
     "reconcile_country_totals": (places.reconcile_country_totals, places_sql.RECONCILE_COUNTRY_TOTALS_SQL),
     "cases_near_sites": (places.cases_near_sites, places_sql.CASES_NEAR_SITES_SQL),
+    "impossible_card_travel": (transactions.impossible_card_travel, transactions_sql.IMPOSSIBLE_CARD_TRAVEL_SQL),
 }
 
 
