@@ -49,7 +49,8 @@ def parse_with_corrupt(col: str | Column, schema: T.StructType) -> Column:
     """
     text = _as_col(col)
     extended = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    single = text.rlike(r"\A[^}]*\}?\s*\z") | is_json_object(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    single = text.rlike(r"\A[^}]*\}?\s*\z") | (text.rlike(r"\A\s*\{") & alone)
     return F.from_json(F.when(single, text), extended,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT})
 
