@@ -135,6 +135,25 @@ def test_license_notices_are_found_with_small_changes(spark):
         (1, "Apache-2.0", 1.0, 2), (2, "MIT", 1.0, 0), (6, "CC-BY-NC-4.0", 1.0, 50_000)]
 
 
+def test_full_texts_headers_and_other_notices_are_found_under_their_license(spark):
+    texts = {t.license: t.words for t in licenses.usual_templates() if len(t.words) > 100}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0"} <= set(texts)
+    prose = "some words of the text and a note on the use of it " * 40
+    # Made-up documents: each text twice, with a few words changed.
+    rows = [(name, prose + " ".join("changed" if i % 50 == 7 else w for i, w in enumerate(words)) + prose + " ".join(words))
+            for name, words in texts.items()]
+    rows += [(name, f"{prose} {header}") for name, header in licenses.HEADERS.items()]
+    rows += [("BSD", "Released under the BSD License"), ("LGPL-2.1", "Distributed under the GNU Lesser General Public License v2.1"),
+             ("MIT Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0"), ("", "Released under the Nobody License"),
+             ("", "Licensed under the Apache License, Version 1.1")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {i: set() for i in range(len(rows))}
+    for r in licenses.find_licenses(docs).collect():
+        got[r.doc_id].add(r.license)
+        assert 0.8 <= r.coverage <= 1
+    assert got == {i: set(name.split()) for i, (name, _) in enumerate(rows)}
+
+
 def test_alignment_never_crosses_and_keeps_unique_words_in_order():
     rng = random.Random(2)
     for _ in range(300):
