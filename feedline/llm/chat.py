@@ -77,7 +77,8 @@ class RoleModel:
         lines, turns = transcript.split("\n"), []
         for line, (role, first) in zip(lines, self.decode(lines)):
             if first or not turns:
-                turns.append((role, [MARKER.sub("", line, count=1)]))
+                marker = MARKER.match(line)
+                turns.append((role, [line[marker.end():] if marker else line]))
             else:
                 turns[-1][1].append(line)
         return [{"role": role, "text": text} for role, part in turns if (text := "\n".join(part).strip())]

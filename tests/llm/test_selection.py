@@ -127,6 +127,15 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
     assert got[100].turns == got[101].turns == [] and got[100].chat == ""
 
 
+def test_only_a_marker_at_the_start_of_a_turn_is_removed(spark):
+    # Made-up chat; the answers have no marker but a colon or brackets in mid-sentence.
+    answers = ["I think the answer: yes", "It is (maybe) so"]
+    lines = [part for answer in answers for part in (("Q: why?", "user", True), ("", "user", False), (answer, "assistant", True), ("", "assistant", False))]
+    rows = spark.createDataFrame([(i, lines) for i in range(20)], "id int, lines array<struct<text:string,role:string,first:boolean>>")
+    turns = chat.fit_roles(rows).turns("\n".join(text for text, _, _ in lines))
+    assert [t["text"] for t in turns] == ["why?", answers[0], "why?", answers[1]]
+
+
 def test_license_notices_are_found_with_small_changes(spark):
     rows = [(1, "Intro text.\nLicensed under the Apache License, Version 2.0."), (2, "RELEASED under the (MIT) license, released under the MIT license"),
             (3, "The license of the driver was under review"), (4, None), (5, ""), (6, "x " * 50_000 + licenses.NOTICES["CC-BY-NC-4.0"])]
