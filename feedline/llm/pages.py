@@ -36,6 +36,8 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = {"br", "td", "th"}
 LANDMARKS = {"article", "main"}
+# Blocks that are part of the text of the element around them.
+TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th option p section ul ol dl blockquote pre figure figcaption table thead tbody tfoot hgroup".split())
 ASIDE_TAGS = set("nav footer aside form button select dialog menu head object canvas".split())
 INSET_TAGS = set("form button select dialog object canvas".split())
 SURROUNDING_NAMES = set(
@@ -87,19 +89,20 @@ def _ends(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines with the weight of each: its characters outside links.
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """The page's lines with the weight of each, its characters outside links, and the element around it.
 
     Elements beside the article become blank lines.  If the page marks
-    its article, lines outside it weigh nothing and are blank too.
+    its article, lines outside it weigh nothing and are blank too, and every line inside has a weight.
     """
     tokens = list(TOKEN.finditer(html))
     ends = _ends(tokens)
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
     state = {"weight": 0}
-    gap = [("", 0, False)] * WINDOW
-    landmark_end, links, at, i = -1, 0, 0, 0
+    gap = [("", 0, -1, False)] * WINDOW
+    around: list[tuple[int, int]] = []  # open elements that hold text blocks: start and end
+    landmark_end, whole_end, links, at, i = -1, -1, 0, 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -110,7 +113,8 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     def close_line() -> None:
         line = " ".join("".join(parts).split())
         if line:
-            lines.append((line, state["weight"], landmark_end >= 0))
+            weight = max(state["weight"], 1) if whole_end >= 0 else state["weight"]
+            lines.append((line, weight, around[-1][0] if around else -1, landmark_end >= 0))
         parts.clear()
         state["weight"] = 0
 
@@ -137,35 +141,58 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         elif tag and tag not in INLINE:
             close_line()
             links = 0
-            if tag in LANDMARKS and not closing and landmark_end < 0:
-                lines.extend(gap)
-                landmark_end = ends.get(i, len(tokens))
+            if closing:
+                while around and around[-1][1] <= i:
+                    around.pop()
+            elif tag not in TEXT_BLOCKS and tag not in VOID:
+                around.append((i, ends.get(i, len(tokens))))
+            if tag in LANDMARKS and not closing:
+                end = ends.get(i, len(tokens))
+                if landmark_end < 0:
+                    lines.extend(gap)
+                    landmark_end = end
+                # All of an article counts, and all of a main part without one.
+                if whole_end < 0 and (tag == "article" or not any(
+                        (t["tag"] or "").lower() == "article" for t in tokens[i:end])):
+                    whole_end = end
+        if i == whole_end:
+            whole_end = -1
         if i == landmark_end:
-            close_line()
             lines.extend(gap)
             landmark_end = -1
         i += 1
     add(html[at:])
     close_line()
-    marked = any(inside for _, _, inside in lines)
-    return [(line, weight) if inside or not marked else ("", 0) for line, weight, inside in lines]
+    marked = any(inside for *_, inside in lines)
+    return [(line, weight, element) if inside or not marked else ("", 0, -1) for line, weight, element, inside in lines]
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in page order, joined by a blank line; empty if there is none."""
+    """The article of a page: its blocks in page order, joined by a blank line; empty if there is none.
+
+    Stretches of text with blocks in the same element are parts of one article.
+    """
     if not html:
         return ""
     lines = page_lines(html)
-    weights = [weight for _, weight in lines]
-    sums = [sum(weights[i:i + WINDOW]) for i in range(len(lines))]
-    best, start = (0, 0, 0), None
+    weights = [weight for _, weight, _ in lines]
+    groups: list[tuple[set[int], set[int]]] = []  # places of lines, and elements around them
+    start = None
     for i in range(len(lines) + 1):
-        if i < len(lines) and sums[i]:
+        if i < len(lines) and any(weights[i:i + WINDOW]):
             start = i if start is None else start  # the surge
         elif start is not None:
-            best = max(best, (sum(weights[start:i]), -start, i))  # the dive
+            places = set(range(start, i))  # the dive
+            elements = {lines[n][2] for n in places if weights[n]}
+            for group in [g for g in groups if g[1] & elements]:
+                groups.remove(group)
+                # Linked lines in between belong to the article too if they stand in the same element.
+                places |= group[0] | {n for n in range(min(group[0]), start) if lines[n][2] in group[1] & elements}
+                elements |= group[1]
+            groups.append((places, elements))
             start = None
-    return "\n\n".join(line for line, _ in lines[-best[1]:best[2]] if line)
+    best = max(groups, key=lambda g: (sum(weights[n] for n in g[0]), -min(g[0])), default=(set(), set()))
+    return "\n\n".join(lines[n][0] for n in sorted(best[0]) if lines[n][0])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

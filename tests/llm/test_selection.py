@@ -109,6 +109,19 @@ def test_the_heaviest_stretch_wins_where_no_article_is_marked():
     assert pages.main_text(page) == "First paragraph of some length.\n\nSecond paragraph."
 
 
+def test_no_part_of_an_article_is_lost():
+    # Made-up pages.
+    links = "".join(f"<li><a href={i}>Part {i}</a></li>" for i in range(4))
+    listed = [f"Part {i}" for i in range(4)]
+    text = f"<p>First part.</p><ul>{links}</ul><p>Second, longer part.</p><p><a href=x>Source</a></p>"
+    for tag in ("article", "main"):
+        assert pages.main_text(f"<p>Outside</p><{tag}>{text}</{tag}>").split("\n\n") == [
+            "First part.", *listed, "Second, longer part.", "Source"]
+    assert pages.main_text(f"<body><div>{text}</div></body>").split("\n\n")[:6] == ["First part.", *listed, "Second, longer part."]
+    box = "<div><p>One.</p><aside>Other</aside><p>Two.</p><div class=related>More</div><section><p>Three.</p></section></div>"
+    assert pages.main_text(f"<div class=menu>Home</div>{box}<footer>Imprint</footer>") == "One.\n\nTwo.\n\nThree."
+
+
 def test_roles_are_recovered_where_markers_are_missing(spark):
     # Made-up chats; every fourth answer lacks its marker.
     def lines(i):
