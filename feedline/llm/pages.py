@@ -36,8 +36,12 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SPACED = {"br", "td", "th"}
 LANDMARKS = {"article", "main"}
+# Elements that may lack an end tag, with the siblings that end them; a paragraph ends at any block.
+SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
+            "th": {"td", "th", "tr"}, "option": {"option", "optgroup"}}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Blocks that are part of the text of the element around them.
-TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th option p section ul ol dl blockquote pre figure figcaption table thead tbody tfoot hgroup".split())
+TEXT_BLOCKS = HEADINGS | SIBLINGS.keys() | set("p section ul ol dl blockquote pre figure figcaption table thead tbody tfoot hgroup".split())
 ASIDE_TAGS = set("nav footer aside form button select dialog menu head object canvas".split())
 INSET_TAGS = set("form button select dialog object canvas".split())
 SURROUNDING_NAMES = set(
@@ -67,7 +71,10 @@ def blank_lines(tag: str, attrs: str, in_article: bool) -> int:
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return 1
         elif name and name.lower() != "aria-hidden":
-            names = set(re.split(r"[^a-z]+", value))
+            if name.lower() == "id" and (tag in HEADINGS or tag == "article"):
+                continue  # often made from the title
+            # Parts of an article are named after their subject, as in "related-work": only a whole name tells.
+            names = set(value.split() if tag in HEADINGS or tag in ("article", "section") else re.split(r"[^a-z]+", value))
             if names & SURROUNDING_NAMES or (not in_article and "header" in names):
                 return WINDOW
             if names & INSET_NAMES:
@@ -89,6 +96,34 @@ def _ends(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
+def _end_of(html: str, tokens: list[re.Match], ends: dict[int, int], starts: dict[int, int], i: int) -> tuple[int, int]:
+    """Where the page goes on after the element that starts at token ``i``: the next token, and the place in ``html``.
+
+    An element without an end tag ends at its next sibling or with its parent.
+    What follows its first text or block counts as a sibling.
+    """
+    tag, close = tokens[i]["tag"].lower(), ends.get(i)
+    if close is not None and tag != "p" and tag not in SIBLINGS:
+        return close + 1, tokens[close].end()
+    j, filled = i + 1, False
+    while j < len(tokens):
+        filled = filled or bool(html[tokens[j - 1].end():tokens[j].start()].strip())
+        other = (tokens[j]["tag"] or "").lower()
+        if j == close:
+            return j + 1, tokens[j].end()
+        if tokens[j]["close"]:
+            if starts.get(j, i) < i:
+                return j, tokens[j].start()
+        elif other and other not in INLINE and other not in VOID:
+            if tag == "p" or other in LANDMARKS or (other in SIBLINGS[tag] if tag in SIBLINGS else filled):
+                return j, tokens[j].start()
+            filled = True
+            if close is None or ends.get(j, j) < close:
+                j = ends.get(j, j)
+        j += 1
+    return j, len(html)
+
+
 def page_lines(html: str) -> list[tuple[str, int, int]]:
     """The page's lines with the weight of each, its characters outside links, and the element around it.
 
@@ -97,6 +132,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     """
     tokens = list(TOKEN.finditer(html))
     ends = _ends(tokens)
+    starts = {end: start for start, end in ends.items()}
     lines: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
     state = {"weight": 0}
@@ -128,11 +164,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
             close_line()
             if landmark_end < 0:
                 lines.extend(gap[:blank])
-            # An element never closed ends with the page, or where an article starts.
-            end = ends.get(i) or next((j - 1 for j in range(i + 1, len(tokens)) if not tokens[j]["close"] and (
-                tokens[j]["tag"] or "").lower() in LANDMARKS), len(tokens) - 1)
-            at = tokens[end].end() if end < len(tokens) - 1 or i in ends else len(html)
-            i = end + 1
+            i, at = _end_of(html, tokens, ends, starts, i)
             continue
         if tag == "a":
             links = 0 if closing else 1

@@ -122,6 +122,17 @@ def test_no_part_of_an_article_is_lost():
     assert pages.main_text(f"<div class=menu>Home</div>{box}<footer>Imprint</footer>") == "One.\n\nTwo.\n\nThree."
 
 
+def test_furniture_without_an_end_tag_ends_at_its_sibling_and_subjects_are_no_furniture():
+    # Made-up pages.
+    assert pages.main_text("<article><p class=notice>Note<p>One.<p>Two.</article>") == "One.\n\nTwo."
+    assert pages.main_text("<div><ul><li class=menu-item><a>Home</a><li>One.</ul><p>Two.</div>") == "One.\n\nTwo."
+    assert pages.main_text("<article><div class=ad>Buy<p>One.</p><p>Two.</p></article>") == "One.\n\nTwo."
+    assert pages.main_text("<nav><ul><li>Home</ul><p>One.</p><p>Two.</p>") == "One.\n\nTwo."
+    page = ("<article id=notice-periods><h2 id=search-methods>Search</h2><p>One.</p>"
+            "<section id=related-work><p>Two.</p></section><section id=comments>Nice!</section></article>")
+    assert pages.main_text(page) == "Search\n\nOne.\n\nTwo."
+
+
 def test_roles_are_recovered_where_markers_are_missing(spark):
     # Made-up chats; every fourth answer lacks its marker.
     def lines(i):
