@@ -16,9 +16,6 @@ from feedline.llm.queries import MIX_WEIGHTS, document_language_model
 from feedline.operators.enrich import bounded_broadcast
 from feedline.session import materialize, run_dir
 
-# Below this confidence a text belongs to none of the learned languages.
-LEAST_CONFIDENCE = 0.3
-
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose ``doc_id`` is not in ``ids``."""
@@ -27,8 +24,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
-    found = language.identify_languages(docs, document_language_model(docs))
-    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE)).select(docs.columns)
+    model = document_language_model(docs)
+    found = language.identify_languages(docs, model)
+    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= model.limit)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

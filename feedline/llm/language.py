@@ -70,10 +70,14 @@ def _unit(presence: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages in column order and the slot weights of each."""
+    """Languages in column order and the slot weights of each.
+
+    Texts with a confidence below ``limit`` are likely in none of these languages.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    limit: float = 0.0
 
     def score(self, texts) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its confidence between 0 and 1."""
@@ -110,6 +114,43 @@ def sample_labelled(labelled: DataFrame, size: int, seed: int = 0) -> DataFrame:
         draw < F.col("_rate")).select("text", "lang").limit(2 * size)
 
 
+def _solve(across: np.ndarray, among: np.ndarray, langs: np.ndarray, ridge: float) -> np.ndarray:
+    """Landmark coefficients per language: minimise |K_nm a - y|^2 + ridge * n * a' K_mm a (Nyström)."""
+    languages = np.unique(langs)
+    sides = np.where(langs[:, None] == languages, 1.0, -1.0)
+    normal = across.T @ across + ridge * len(langs) / len(languages) * among + 1e-6 * np.eye(len(among))
+    return np.linalg.solve(normal, across.T @ sides)
+
+
+def confidence_limit(across: np.ndarray, among: np.ndarray, picked: np.ndarray, langs: np.ndarray, ridge: float,
+                     folds: int = 5) -> float:
+    """The confidence that best parts texts of learned languages from those of others.
+
+    Models are fitted without a share of the texts and without some languages, and
+    score both.  The limit with the fewest errors, as shares of the two kinds, is taken.
+    """
+    languages, number = np.unique(langs, return_inverse=True)
+    groups = min(len(languages), folds)
+    fold = np.empty(len(langs), int)
+    fold[np.random.default_rng(1).permutation(len(langs))] = np.arange(len(langs)) % folds
+    known, unknown = [], []
+    for group in range(groups):
+        left_out = number % groups == group if groups > 1 else np.zeros(len(langs), bool)
+        for part in range(folds):
+            fitted = ~left_out & (fold != part)
+            marks = np.flatnonzero(fitted[picked])
+            if len(marks):
+                answers = _solve(across[fitted][:, marks], among[np.ix_(marks, marks)], langs[fitted], ridge)
+                scores = (across[fold == part][:, marks] @ answers).max(axis=1) / 2 + 0.5
+                known.append(scores[~left_out[fold == part]])
+                unknown.append(scores[left_out[fold == part]])
+    steps = np.linspace(0, 1, 1001)
+    kinds = [np.sort(np.concatenate(scores)) if scores else np.zeros(0) for scores in (known, unknown)]
+    below = [np.searchsorted(scores, steps) / max(1, len(scores)) for scores in kinds]
+    errors = below[0] - below[1]
+    return float(np.median(steps[errors <= errors.min() + 1e-9]))
+
+
 def fit_language_model(labelled: DataFrame, sample_size: int = 2000, landmarks: int = 400,
                        ridge: float = 1e-2, seed: int = 0) -> LanguageModel:
     """Fit on a sample of about ``sample_size`` rows of ``labelled`` (``text``, ``lang``).
@@ -131,15 +172,14 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 2000, landmarks:
         return LanguageModel([], np.zeros((SLOTS, 1), np.float32))
     languages = sorted({lang for lang, _ in rows})
     packed = np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), -1)
-    sides = np.array([[1.0 if lang == name else -1.0 for name in languages] for lang, _ in rows])
-    picked = _unit(np.unpackbits(packed[np.random.default_rng(seed).permutation(len(rows))[:landmarks]], axis=1))
-    # Nyström: minimise |K_nm a - y|^2 + ridge * n * a' K_mm a over the landmark coefficients a.
-    across = np.concatenate([_unit(np.unpackbits(packed[i:i + BATCH], axis=1)) @ picked.T
+    langs = np.array([lang for lang, _ in rows])
+    picked = np.random.default_rng(seed).permutation(len(rows))[:landmarks]
+    marks = _unit(np.unpackbits(packed[picked], axis=1))
+    across = np.concatenate([_unit(np.unpackbits(packed[i:i + BATCH], axis=1)) @ marks.T
                              for i in range(0, len(rows), BATCH)]).astype(float)
-    among = (picked @ picked.T).astype(float)
-    normal = across.T @ across + ridge * len(rows) / len(languages) * among + 1e-6 * np.eye(len(picked))
-    coefficients = np.linalg.solve(normal, across.T @ sides)
-    return LanguageModel(languages, (picked.T @ coefficients).astype(np.float32))
+    among = (marks @ marks.T).astype(float)
+    return LanguageModel(languages, (marks.T @ _solve(across, among, langs, ridge)).astype(np.float32),
+                         confidence_limit(across, among, picked, langs, ridge))
 
 
 def predict_language(model: LanguageModel, text: Column) -> Column:

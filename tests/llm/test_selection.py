@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedline.llm import chat, grading, language, licenses, mixing, pages
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -35,6 +36,17 @@ def test_language_is_learned_from_text_and_held_out_texts_are_named(spark):
     assert language.identify_languages(spark.createDataFrame(rows[:2], DOCS), nothing).first().lang_pred == "und"
 
 
+def test_texts_in_unlearned_languages_go_and_learned_ones_stay(spark):
+    # Invented languages; the last two have no labelled texts, and one of them a script of its own.
+    rng = random.Random(4)
+    kinds = {"xa": ["ka", "ro", "mi", "tu"], "yb": ["sch", "elb", "ung", "ott"], "zc": ["ique", "eau", "les", "vou"],
+             "new": ["zyw", "przo", "gda", "nik"], "script": ["же", "ло", "мы", "ста"]}
+    rows = [(i, _sentences(rng, kinds[lang], rng.randint(20, 60)), lang if len(lang) == 2 else None, lang, None)
+            for i, lang in enumerate([*kinds] * 60)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[2]}
+
+
 def test_targets_fill_up_to_the_limit_and_copies_follow_the_rates(spark):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(0, 30), None, rng.choice(["a", "a", "a", "b", "c", None]), "clash") for i in range(3000)]
