@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm import (
-    contamination, grading, language, licenses, lines, mixing, neighbours, pages, simhash)
+    contamination, grading, language, licenses, lines, mixing, neighbours, packing, pages, simhash, whitening)
 
 MIX_WEIGHTS = [3, 1, 2]
 
@@ -85,3 +87,33 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = grading.fit_grades(rated_documents(spark, tables_dir).filter(~is_held_out()))
     graded = grading.grade_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model, wanted=2)
     return graded.select("doc_id", is_held_out().alias("held_out"), "expected_grade", "tail", "selected")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token sequences of at most 1024: each piece's place and a checksum of its ids.
+
+    ``tokenizer_dir`` holds the vocabulary; the environment variable ``TOKENIZER_DIR`` names it by default.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Whitened coordinates of every usable vector, from entries on a grid of 1/64 moved up by a million.
+
+    The grid's whole numbers make each vector's ``deviation`` exact: its squared
+    distance from the mean, times the squared number of vectors.  It is null where a
+    long cannot hold it.
+    """
+    vectors = whitening.of_common_length(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    rows = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("vector"))
+    model = whitening.fit_whitening(rows, components)
+    n, *sums = rows.agg(F.count("*"), *[F.sum(F.get("vector", F.lit(i))) for i in range(len(model.mean))]).first()
+    away = F.zip_with("vector", F.lit(sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(F.lit(n), x), total))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"))
