@@ -13,7 +13,6 @@ batch id and is replaced on a replay.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,20 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedline.functions import schemas
 from feedline.functions.schemas import with_field
 from feedline.functions.stamps import stamp_epoch
 from feedline.plans import conversions
 from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
 from feedline.sinks.files import write_parquet_stream
-from feedline.sources.files import literal_path, read_csv, relative_key
 from feedline.sources.objects import existing_objects
 from feedline.streaming.controls import with_checkpoint, with_trigger
 from feedline.session import materialize
 
-# Files that one read job of a conversion takes at most; a micro-batch may need several jobs.
-FILES_PER_READ = 10_000
-
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("uri", T.StringType()),
@@ -45,22 +39,38 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
-def _read_drops(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return read_csv(spark, paths, schemas.ID_TEXT_SCHEMA, header=False)
+# Per kind: which keys it converts, and the rows of its objects under a root, each with its object's key.
+CONVERTERS: dict[str, tuple[Callable[[Column], Column], Callable[[DataFrame, str], DataFrame]]] = {
+    "daily": (lambda key: key.endswith(".csv"), conversions.read_daily_reports),
+    "series": (lambda key: F.lit(True),
+               lambda objects, root: conversions.time_series_rows(conversions.read_time_series(objects, root), ["object_key"])),
+    "travel": (lambda key: F.lit(True),
+               lambda objects, root: stamp_epoch(conversions.read_travel_notices(objects, root).drop("place"))),
+    "revgeo": (lambda key: F.lit(True),
+               lambda objects, root: conversions.read_reverse_geo(objects, root).drop("line_number", "place")),
+    "drops": (lambda key: key.endswith(".csv"), conversions.read_text_drops),
+}
+
 
+def accepted(kind: str = "kind", key: str = "object_key") -> Column:
+    """Whether the job of an object's kind takes it."""
+    takes = F.lit(False)
+    for name, (accepts, _) in CONVERTERS.items():
+        takes = takes | ((F.col(kind) == name) & accepts(F.col(key)))
+    return F.coalesce(takes, F.lit(False))
 
-# Per kind: which keys it converts, and how its files are read.
-CONVERTERS: dict[str, tuple[Callable[[Column], Column], Callable[[SparkSession, list[str]], DataFrame]]] = {
-    "daily": (lambda k: k.endswith(".csv"),
-              lambda s, p: conversions.read_daily_reports(s, p)),
-    "series": (lambda k: F.lit(True),
-               lambda s, p: conversions.time_series_rows(conversions.read_time_series(s, p))),
-    "travel": (lambda k: F.lit(True),
-               lambda s, p: stamp_epoch(conversions.read_travel_notices(s, p))),
-    "revgeo": (lambda k: F.lit(True),
-               lambda s, p: conversions.read_reverse_geo(s, p)),
-    "drops": (lambda k: k.endswith(".csv"), _read_drops),
-}
+
+def convert_objects(objects: DataFrame, root: str, output: str, batch: str) -> None:
+    """Convert each object by the job of its kind, then enter it in the ledger of converted keys.
+
+    ``objects`` holds ``object_key``, ``size`` and ``kind`` and must not change between
+    reads.  Rows go to ``<kind>/<batch>`` under ``output`` and replace what an
+    interrupted run of the same batch left there.
+    """
+    for kind in [row[0] for row in objects.select("kind").distinct().collect()]:
+        rows = CONVERTERS[kind][1](objects.filter(F.col("kind") == kind), root)
+        rows.write.mode("overwrite").parquet(f"{output}/{kind}/{batch}")
+    objects.select("object_key").write.mode("overwrite").parquet(f"{output}/converted/{batch}")
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
@@ -83,27 +93,14 @@ def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, bucket_roo
         s = batch.sparkSession
         notified = materialize(notified_objects(batch))
         named = notified.filter((F.col("bucket") == bucket) & F.col("object_key").isNotNull()).select("object_key").distinct()
-        summary = materialize(arrivals(notified, existing_objects(named, bucket_root), bucket))
+        present = materialize(existing_objects(named, bucket_root))
+        summary = materialize(arrivals(notified, present, bucket))
         summary.write.mode("overwrite").parquet(f"{output}/arrivals/batch_id={batch_id}")
-        accepted = F.lit(False)
-        for kind, (accepts, _) in CONVERTERS.items():
-            accepted = accepted | ((F.col("kind") == kind) & accepts(F.col("object_key")))
-        todo = summary.filter(F.col("exists") & accepted)
+        todo = summary.filter(F.col("exists") & accepted()).select("object_key", "kind").join(present, "object_key")
         done = _ledger(s, f"{output}/converted")
         if done is not None:
-            todo = todo.join(done.filter(F.col("batch_id") != batch_id).select("object_key"),
-                             "object_key", "left_anti")
-        todo = materialize(todo.select("object_key", "kind"))
-        for kind, (_, reader) in CONVERTERS.items():
-            keys = (r[0] for r in todo.filter(F.col("kind") == kind).select("object_key").toLocalIterator())
-            mode = "overwrite"
-            while group := list(islice(keys, FILES_PER_READ)):
-                rows = reader(s, [literal_path(f"{bucket_root.rstrip('/')}/{key}") for key in group]).withColumn(
-                    "object_key", relative_key(F.col("_metadata.file_path"), bucket_root))
-                rows.write.mode(mode).parquet(f"{output}/{kind}/batch_id={batch_id}")
-                mode = "append"
-        todo.select("object_key").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(f"{output}/converted/batch_id={batch_id}")
+            todo = todo.join(done.filter(F.col("batch_id") != batch_id), "object_key", "left_anti")
+        convert_objects(materialize(todo), bucket_root, output, f"batch_id={batch_id}")
 
     writer = notices.writeStream.foreachBatch(apply)
     return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()

@@ -3,7 +3,7 @@
 Each job reads a folder of landed files with a declared schema (no inference
 pass), applies the projection of its feed and appends to a Parquet folder;
 the reverse-geocoding job writes ORC.  File selection follows the landing
-layout: a folder per feed, files at any depth below it.
+layout: a folder per feed, files at any depth below it, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,50 +12,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from feedline.functions import json as fjson
 from feedline.functions import schemas, text
 from feedline.functions.stamps import stamp_epoch
-from feedline.operators.enrich import bounded_broadcast
 from feedline.operators.projections import drop_null_rows, rename_columns, select_columns, to_messages
 from feedline.sinks.files import append_parquet, write_orc
 from feedline.sinks.topics import write_topic
-from feedline.sources.files import (
-    read_csv, read_csv_stream, read_json_multiline, read_text, relative_key)
+from feedline.sources.files import read_csv_stream
+from feedline.sources.lines import read_documents, read_lines
+from feedline.sources.objects import list_objects
 from feedline.sources.topics import Topic
-from feedline.session import materialize
 
 REPORT_COUNT_FIELDS = ["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange", "Recovered",
                        "RecoveredChange"]
 
 
-def _json_line_records(spark: SparkSession, source: str | list[str], schema: T.StructType) -> DataFrame:
+def landed_objects(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Objects at any depth of ``folder`` whose key ends with ``suffix``: ``object_key`` (relative to it) and ``size``."""
+    return list_objects(spark, folder).filter(F.col("object_key").endswith(suffix)).select("object_key", "size")
+
+
+def _json_line_records(objects: DataFrame, root: str, schema: T.StructType) -> DataFrame:
     """Records of JSON line files: one per line, or one per element of a line that holds an array.
 
-    A record that is not one JSON object, or has a field of another type, is all
-    null; other elements of its line are not affected.  Blank lines hold no record.
+    Each follows its ``object_key``, ``line_number`` and ``place`` in the line.  A record
+    that is not one JSON object, or has a field of another type, is all null; other
+    elements of its line are not affected.  Blank lines hold no record.
     """
-    lines = read_text(spark, source, recursive=isinstance(source, str)).filter(F.trim("value").rlike(r"\S"))
-    whole = F.from_json(F.concat(F.lit("["), "value", F.lit(",0]")), "array<string>", fjson.STRICT)
-    listed = F.when(F.col("value").rlike(r"\A\s*\[") & (F.size(whole) == 2), F.from_json("value", "array<string>", fjson.STRICT))
-    records = lines.select(F.explode(F.coalesce(listed, F.array("value"))).alias("record"))
-    return fjson.parse_json(records, "record", schema).select("record.*")
+    lines = read_lines(objects, root).filter(F.col("line").rlike(r"\S"))
+    whole = F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), "array<string>", fjson.STRICT)
+    listed = F.when(F.col("line").rlike(r"\A\s*\[") & (F.size(whole) == 2), F.from_json("line", "array<string>", fjson.STRICT))
+    records = lines.select("object_key", "line_number", F.posexplode(F.coalesce(listed, F.array("line"))).alias("place", "text"))
+    place = ["object_key", "line_number", "place"]
+    return fjson.parse_json(records, "text", schema, keep=place).select(*place, "record.*")
 
 
 # --- Daily report CSV --------------------------------------------------------
 
-def read_daily_reports(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """Daily report CSV files: header skipped, fifteen text columns bound by position."""
-    if isinstance(source, str):
-        return read_csv(spark, source, schemas.DAILY_REPORT_SCHEMA, header=True,
-                        pattern="*.csv", recursive=True)
-    return read_csv(spark, source, schemas.DAILY_REPORT_SCHEMA, header=True)
+LINE_CSV = {"escape": '"', "mode": "PERMISSIVE"}
 
 
-def convert_daily_reports(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
-    """Append daily report CSV rows to a Parquet folder; returns the rows written."""
-    rows = select_columns(read_daily_reports(spark, source), schemas.DAILY_REPORT_FIELDS)
+def read_daily_reports(objects: DataFrame, root: str) -> DataFrame:
+    """Daily report CSV files: ``object_key`` and fifteen text columns bound by position.
+
+    The first line is a header.  Every other line is one row; a blank one is all null.
+    """
+    lines = read_lines(objects, root).filter("line_number > 1")
+    return lines.select("object_key", F.from_csv("line", schemas.DAILY_REPORT_SCHEMA.simpleString(), LINE_CSV).alias("r")).select(
+        "object_key", "r.*")
+
+
+def convert_daily_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Append the rows of all daily report CSV files under ``source`` to a Parquet folder; returns them."""
+    rows = select_columns(read_daily_reports(landed_objects(spark, source, ".csv"), source), schemas.DAILY_REPORT_FIELDS)
     append_parquet(rows, target)
     return rows
 
@@ -86,43 +96,13 @@ def field_count(line: Column) -> Column:
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)).cast("int")
 
 
-def report_lines(spark: SparkSession, source: str, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Physical lines of each daily report file under ``source``: ``object_key``
-    (relative to ``root``), ``line_number`` (from 1, header included) and ``line``
-    without its ending.
-
-    Files are read by the splittable text reader, so a large file is spread over
-    many tasks.  Each split numbers its own lines in read order; a small table
-    of line counts per split (one row per split) then gives every split the
-    number of lines before it in its file.  The lines are checkpointed first so
-    the numbering is computed from one read.
-    """
-    lines = (read_text(spark, source, pattern=pattern, recursive=True)
-             .select(F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_row"),
-                     F.col("value").alias("line")))
-    lines = materialize(lines)
-    splits = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
-                                                  F.count("*").alias("_n"))
-    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
-    numbered = lines.join(bounded_broadcast(splits.select("_path", "_block", "_first", "_before")),
-                          ["_path", "_block"])
-    return numbered.select(
-        relative_key(F.col("_path"), root).alias("object_key"),
-        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_number"),
-        "line")
-
-
 def classify_report_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after the header; blank lines hold no row) with ``reason``:
+    """Data lines (after the header) with ``reason``:
     ``field_count`` unless fifteen fields, else ``date`` when Updated is not a
     valid MM/dd/yyyy date, else ``count`` when a count field is non-empty but not
     an optional minus sign and digits after trimming spaces."""
-    data = lines.filter((F.col("line_number") > 1) & (F.col("line") != ""))
-    parsed = F.from_csv(F.col("line"), schemas.DAILY_REPORT_SCHEMA.simpleString(),
-                        {"escape": '"', "mode": "PERMISSIVE"})
+    data = lines.filter(F.col("line_number") > 1)
+    parsed = F.from_csv(F.col("line"), schemas.DAILY_REPORT_SCHEMA.simpleString(), LINE_CSV)
     data = data.withColumn("_f", parsed)
     counts_bad = F.lit(False)
     for name in REPORT_COUNT_FIELDS:
@@ -134,18 +114,16 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     return data.withColumn("reason", reason).drop("_f")
 
 
-def quarantine_daily_reports(spark: SparkSession, source: str, root: str, target: str,
-                             quarantine: str) -> DataFrame:
-    """Convert daily report lines, setting failing lines aside.
+def quarantine_daily_reports(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+    """Convert the daily report lines under ``source``, setting failing lines aside.
 
     Passing lines are appended to ``target`` as the fifteen text columns, as the
     plain conversion would give them; failing ones are appended to
     ``quarantine`` with ``object_key``, ``line_number``, ``line`` and ``reason``.
     Returns the quarantine rows.
     """
-    lines = classify_report_lines(report_lines(spark, source, root))
-    parsed = F.from_csv(F.col("line"), schemas.DAILY_REPORT_SCHEMA.simpleString(),
-                        {"escape": '"', "mode": "PERMISSIVE"})
+    lines = classify_report_lines(read_lines(landed_objects(spark, source, ".csv"), source))
+    parsed = F.from_csv(F.col("line"), schemas.DAILY_REPORT_SCHEMA.simpleString(), LINE_CSV)
     good = lines.filter(F.col("reason").isNull()).select(parsed.alias("r")).select("r.*")
     append_parquet(good, target)
     bad = lines.filter(F.col("reason").isNotNull()).select("object_key", "line_number", "line", "reason")
@@ -160,22 +138,22 @@ TIME_SERIES_ORDER = ["Country", "Province", "Date", "Type", "Count", "Difference
                      "Country Latest", "Latitude", "Longitude"]
 
 
-def read_time_series(spark: SparkSession, source: str | list[str]) -> DataFrame:
+def read_time_series(objects: DataFrame, root: str) -> DataFrame:
     """Time-series JSON lines; a line holding an array gives one record per element
-    and a malformed line gives an all-null record."""
-    return _json_line_records(spark, source, schemas.TIME_SERIES_SCHEMA)
+    and a malformed line gives an all-null record.  Each keeps its object, line and place."""
+    return _json_line_records(objects, root, schemas.TIME_SERIES_SCHEMA)
 
 
-def time_series_rows(records: DataFrame) -> DataFrame:
-    """Ten columns in output order, null countries dropped, three columns renamed."""
-    picked = select_columns(records, TIME_SERIES_ORDER)
+def time_series_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Ten columns in output order after those in ``keep``, null countries dropped, three columns renamed."""
+    picked = select_columns(records, [*(keep or []), *TIME_SERIES_ORDER])
     return rename_columns(drop_null_rows(picked, ["Country"]), TIME_SERIES_RENAMES)
 
 
-def convert_time_series(spark: SparkSession, source: str | list[str], target: str | None,
+def convert_time_series(spark: SparkSession, source: str, target: str | None,
                         preview_rows: int = 20) -> DataFrame:
     """Append time-series rows to ``target``; with no target (a local run) return a preview."""
-    rows = time_series_rows(read_time_series(spark, source))
+    rows = time_series_rows(read_time_series(landed_objects(spark, source), source))
     if target is None:
         return rows.limit(preview_rows)
     append_parquet(rows, target)
@@ -184,38 +162,50 @@ def convert_time_series(spark: SparkSession, source: str | list[str], target: st
 
 # --- Travel notices ---------------------------------------------------------
 
-def read_travel_notices(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """One multi-line JSON document per file: an array gives a row per element,
-    an object one row.  ``data`` keeps text as given and objects as JSON text."""
-    return read_json_multiline(spark, source, schemas.TRAVEL_NOTICE_SCHEMA,
-                               recursive=isinstance(source, str)).select("location", "data")
+def read_travel_notices(objects: DataFrame, root: str) -> DataFrame:
+    """One JSON document per file: an array gives a row per element, an object one row.
 
+    ``data`` keeps text as given and objects as JSON text.  Each notice follows its
+    ``object_key`` and its ``place`` in the document.  A malformed document gives one row of nulls.
+    """
+    documents = read_documents(objects, root).filter(F.col("document").rlike(r"\S"))
+    notices = F.from_json("document", T.ArrayType(schemas.TRAVEL_NOTICE_SCHEMA))
+    return documents.select("object_key", F.posexplode_outer(notices).alias("place", "notice")).select(
+        "object_key", "place", "notice.*")
 
-def convert_travel_notices(spark: SparkSession, source: str | list[str], target: str,
+
+def convert_travel_notices(spark: SparkSession, source: str, target: str,
                            now: int | None = None) -> DataFrame:
     """Append ``location, data, insert_date`` (load time in epoch seconds, one value per run)."""
-    rows = stamp_epoch(read_travel_notices(spark, source), "insert_date", now)
+    rows = stamp_epoch(read_travel_notices(landed_objects(spark, source), source).select("location", "data"), "insert_date", now)
     append_parquet(rows, target)
     return rows
 
 
 # --- Reverse geocoding ------------------------------------------------------
 
-def read_reverse_geo(spark: SparkSession, source: str | list[str]) -> DataFrame:
+def read_reverse_geo(objects: DataFrame, root: str) -> DataFrame:
     """Reverse-geocoding JSON lines read with the sample's schema; a malformed line
-    gives an all-null row."""
-    return _json_line_records(spark, source, schemas.reverse_geo_schema(spark))
+    gives an all-null row.  Each keeps its object, line and place."""
+    return _json_line_records(objects, root, schemas.reverse_geo_schema(objects.sparkSession))
 
 
-def convert_reverse_geo(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
+def convert_reverse_geo(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write reverse-geocoding records as ORC to a new folder (fails if it exists)."""
-    rows = read_reverse_geo(spark, source)
+    rows = read_reverse_geo(landed_objects(spark, source), source).drop("object_key", "line_number", "place")
     write_orc(rows, target)
     return rows
 
 
 # --- Text drops -------------------------------------------------------------
 
+def read_text_drops(objects: DataFrame, root: str) -> DataFrame:
+    """Headerless ``id,text`` CSV files: ``object_key`` and the two text columns of every line that is not blank."""
+    lines = read_lines(objects, root).filter("line != ''")
+    return lines.select("object_key", F.from_csv("line", schemas.ID_TEXT_SCHEMA.simpleString(), LINE_CSV).alias("r")).select(
+        "object_key", "r.*")
+
+
 def publish_drops(spark: SparkSession, source: str, target: Topic, checkpoint: str,
                   pattern: str = "*.csv", interval: str | None = None,
                   drain: bool = False) -> StreamingQuery:

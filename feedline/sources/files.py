@@ -1,14 +1,12 @@
-"""Readers for landed files: CSV, JSON lines, multi-line JSON, Parquet, ORC.
+"""Spark's readers for landed files: CSV, JSON lines, multi-line JSON and Parquet.
 
 Every reader accepts a declared schema so that production runs skip inference.
+They leave out files whose names start with ``_`` or ``.``; ``sources.lines`` reads those too.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -68,35 +66,3 @@ def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Parquet with its stored schema."""
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.parquet(*paths)
-
-
-def read_text(spark: SparkSession, path: str | list[str], pattern: str | None = None,
-              recursive: bool = False, whole_file: bool = False) -> DataFrame:
-    """Text lines (or whole files) with no interpretation, column ``value``."""
-    return _reader(spark, None, pattern, recursive).text(path, wholetext=whole_file)
-
-
-def literal_path(path: str) -> str:
-    """``path`` for a reader, with characters escaped that would make it a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
-
-
-def _local_form(path: str) -> str:
-    """A path without a ``file:`` scheme and with one leading slash."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return path
-
-
-def relative_key(path: Column, root: str) -> Column:
-    """The object key of a file Spark read, relative to ``root``.
-
-    Spark reports local files as ``file:/...`` and URL-encodes some characters
-    of the path (a space as ``%20``) but leaves ``+`` as it is, so ``+`` is
-    protected before decoding.
-    """
-    decoded = F.try_url_decode(F.regexp_replace(path, r"\+", "%2B"))
-    local = F.when(decoded.startswith("file:"),
-                   F.concat(F.lit("/"), F.regexp_replace(decoded, "^file:/*", ""))).otherwise(decoded)
-    prefix = _local_form(root.rstrip("/")) + "/"
-    return F.when(local.startswith(prefix), F.substring(local, len(prefix) + 1, 1 << 30))

@@ -75,12 +75,13 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def existing_objects(keys: DataFrame, root: str) -> DataFrame:
-    """The ``object_key`` of every row of ``keys`` that is an object under ``root`` now, looked up on the executors."""
+    """The ``object_key`` of every row of ``keys`` that is an object under ``root`` now, and its ``size``, looked up on the executors."""
     def look_up(batches):
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
         for pdf in batches:
             infos = filesystem.get_file_info([f"{base.rstrip('/')}/{key}" for key in pdf["object_key"]])
+            pdf["size"] = pd.Series([info.size for info in infos], dtype="Int64", index=pdf.index)
             yield pdf[[info.type == pafs.FileType.File for info in infos]]
 
-    return keys.select("object_key").mapInPandas(look_up, "object_key string")
+    return keys.select("object_key").mapInPandas(look_up, "object_key string, size long")

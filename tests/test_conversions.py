@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import random
+
+from pyspark.sql import types as T
 
 from feedline.plans import conversions
+from feedline.sources import files
+from feedline.sources.lines import read_lines
+from feedline.sources.objects import list_objects
 
 HEADER = "ID,Updated,Deaths,Confirmed,ConfirmedChange,DeathsChange,Recovered,RecoveredChange,Latitude,Longitude,ISO2,ISO3,Country_Region,AdminRegion1,AdminRegion2"
 # Report lines made up for the test: swapped header names, a byte-order mark,
@@ -46,10 +52,9 @@ def test_daily_quarantine_reasons_and_lines(spark, scratch):
     root = os.path.join(scratch, "bucket")
     _write(os.path.join(root, "landing/daily/d1/r one.csv"), DAILY)
     quarantine = conversions.quarantine_daily_reports(
-        spark, os.path.join(root, "landing/daily"), root, os.path.join(scratch, "good"),
-        os.path.join(scratch, "bad"))
+        spark, os.path.join(root, "landing/daily"), os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
     got = sorted((r.object_key, r.line_number, r.reason) for r in quarantine.collect())
-    key = "landing/daily/d1/r one.csv"
+    key = "d1/r one.csv"
     assert got == [(key, 3, "date"), (key, 4, "count"), (key, 5, "field_count"),
                    (key, 6, "field_count"), (key, 7, "field_count")]
     good = spark.read.parquet(os.path.join(scratch, "good")).collect()
@@ -100,20 +105,43 @@ def test_reverse_geo_bad_line_is_all_null(spark, scratch):
         raise AssertionError("an existing ORC target was overwritten")
 
 
-def test_line_numbers_survive_split_files(spark, scratch):
+def test_lines_of_objects_cut_into_ranges(spark, scratch):
     root = os.path.join(scratch, "bucket")
-    lines = [HEADER] + [f"{i},01/31/2026,{i},0,0,0,0,0,1.0,2.0,AA,AAA,Land,R1,R2" for i in range(300)]
-    lines[123] = "broken,line"
-    _write(os.path.join(root, "landing/daily/d1/big.csv"), "\r\n".join(lines) + "\r\n")
-    _write(os.path.join(root, "landing/daily/d2/small.csv"), HEADER + "\nshort,row\n")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    try:
-        got = conversions.report_lines(spark, os.path.join(root, "landing/daily"), root)
-        assert got.rdd.getNumPartitions() > 3
-        rows = {(r.object_key, r.line_number): r.line for r in got.collect()}
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    expected = {("landing/daily/d1/big.csv", n): line for n, line in enumerate(lines, start=1)}
-    expected.update({("landing/daily/d2/small.csv", 1): HEADER, ("landing/daily/d2/small.csv", 2): "short,row"})
-    assert rows == expected
+    rng = random.Random(1)
+    texts = {"_big.csv": "".join("x" * rng.randrange(40) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(300)),
+             "d/.no end": "\ufeffa\nb\r\n\nlast", "one": "y" * 500, "feed": "\n", "none": "", "d/exact": "0123456\n" * 8}
+    for name, text in texts.items():
+        _write(os.path.join(root, name), text)
+    want = {(name, n): line.removesuffix("\r") for name, text in texts.items() if text
+            for n, line in enumerate(text.removeprefix("\ufeff").removesuffix("\n").split("\n"), start=1)}
+    for range_bytes, read_bytes in ((8, 3), (64, 1000), (10_000, 7)):
+        rows = read_lines(list_objects(spark, root), root, range_bytes, read_bytes).collect()
+        assert len(rows) == len(want) and {(r.object_key, r.line_number): r.line for r in rows} == want
+
+
+def test_hidden_names_and_blank_lines_count(spark, scratch):
+    record = {"Country": "C", "Date": 1, "Type": "Deaths", "Count": 3}
+    _write(os.path.join(scratch, "daily/_x.csv"), HEADER + "\n\n   \n1,01/31/2026\n")
+    _write(os.path.join(scratch, "series/.x.json"), json.dumps(record) + "\n\n")
+    _write(os.path.join(scratch, "travel/_d/.x.json"), json.dumps([{"location": "A", "data": "t"}]))
+    _write(os.path.join(scratch, "travel/broken.json"), '[{"location": "A"')
+    _write(os.path.join(scratch, "revgeo/_x"), '{"city": "A"}\n')
+    out = os.path.join(scratch, "out")
+    daily = conversions.convert_daily_reports(spark, f"{scratch}/daily", f"{out}/daily")
+    assert sorted(((r.ID, r.Updated) for r in daily.collect()), key=repr) == [("   ", None), ("1", "01/31/2026"), (None, None)]
+    conversions.convert_time_series(spark, f"{scratch}/series", f"{out}/series")
+    assert [r.Country for r in spark.read.parquet(f"{out}/series").collect()] == ["C"]
+    conversions.convert_travel_notices(spark, f"{scratch}/travel", f"{out}/travel")
+    assert {(r.location, r.data) for r in spark.read.parquet(f"{out}/travel").collect()} == {("A", "t"), (None, None)}
+    conversions.convert_reverse_geo(spark, f"{scratch}/revgeo", f"{out}/orc")
+    assert [r.city for r in spark.read.orc(f"{out}/orc").collect()] == ["A"]
+
+
+def test_spark_readers(spark, scratch):
+    _write(os.path.join(scratch, "a.csv"), 'id,text\n1,"a ""b"", c"\n2\n')
+    schema = T.StructType([T.StructField("i", T.StringType()), T.StructField("t", T.StringType())])
+    assert [tuple(r) for r in files.read_csv(spark, f"{scratch}/a.csv", schema).collect()] == [("1", 'a "b", c'), ("2", None)]
+    _write(os.path.join(scratch, "a.json"), '{"a": 1}\n[{"a": 2}, {"a": 3}]\n')
+    assert sorted(r.a for r in files.read_json(spark, f"{scratch}/a.json").collect()) == [1, 2, 3]
+    _write(os.path.join(scratch, "m.json"), '[{"a": 1},\n {"a":\n 2}]')
+    assert sorted(r.a for r in files.read_json_multiline(spark, f"{scratch}/m.json").collect()) == [1, 2]

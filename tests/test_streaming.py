@@ -184,15 +184,31 @@ def test_arrivals_convert_each_object_once_across_restarts(spark, scratch):
     put("landing/drops/d1/b.csv", "3,gamma\n")
     put("landing/drops/d1/c[1].csv", "4,delta\n")
     put("landing/drops/d1/c1.csv", "5,decoy\n")
+    # One object of every other kind, under names that Spark's file readers would leave out.
+    hidden = {"landing/daily/_r.csv": "header\n1,01/31/2026\n", "landing/series/.s.json": '{"Country": "C"}\n{"Country": null}\n',
+              "landing/travel/_d/n.json": '[{"location": "A"},\n {"location": "B"}]', "landing/revgeo/_SUCCESS": '{"city": "X"}\n'}
+    for key, body in hidden.items():
+        put(key, body)
     _notice_file(spark, notices_dir, "n2.parquet", [_notice(3, "landing/drops/d1/a.csv"),
                                                     _notice(4, "landing/drops/d1/b.csv"),
                                                     _notice(6, "landing/drops/d1/c[1].csv"),
-                                                    _notice(5, "landing/misc/x.txt")])
+                                                    _notice(5, "landing/misc/x.txt"),
+                                                    *[_notice(7 + i, key) for i, key in enumerate(hidden)]])
+    run()
     run()
     converted = sorted((r.object_key, r.text or "") for r in spark.read.parquet(os.path.join(out, "drops")).collect())
     assert converted == [("landing/drops/d1/a.csv", ""), ("landing/drops/d1/a.csv", "alpha"),
                          ("landing/drops/d1/b.csv", "gamma"), ("landing/drops/d1/c[1].csv", "delta")]
-    report = {r.object_key: (r.n_notices, r.exists, r.kind) for r in arrivals.arrival_report(spark, out).collect()}
+    rows = {kind: spark.read.parquet(os.path.join(out, kind)) for kind in ("daily", "series", "travel", "revgeo")}
+    assert [(r.object_key, r.ID, r.Updated) for r in rows["daily"].collect()] == [("landing/daily/_r.csv", "1", "01/31/2026")]
+    assert [(r.object_key, r.Country) for r in rows["series"].collect()] == [("landing/series/.s.json", "C")]
+    assert sorted((r.object_key, r.location) for r in rows["travel"].collect()) == [("landing/travel/_d/n.json", x) for x in "AB"]
+    assert [(r.object_key, r.city) for r in rows["revgeo"].collect()] == [("landing/revgeo/_SUCCESS", "X")]
+    done = spark.read.parquet(os.path.join(out, "converted")).select("object_key").collect()
+    assert sorted(r.object_key for r in done) == sorted(
+        [*hidden, "landing/drops/d1/a.csv", "landing/drops/d1/b.csv", "landing/drops/d1/c[1].csv"])
+    report = {r.object_key: (r.n_notices, r.exists, r.kind) for r in arrivals.arrival_report(spark, out).collect()
+              if r.object_key not in hidden}
     assert report == {"landing/drops/d1/a.csv": (2, True, "drops"), "landing/drops/d1/b.csv": (1, True, "drops"),
                       "landing/drops/d1/c[1].csv": (1, True, "drops"),
                       "landing/drops/d1/missing.csv": (1, False, "drops"), "landing/misc/x.txt": (1, True, "other")}
