@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,8 @@ from feedline.operators.projections import decode_messages, flatten_fields
 from feedline.plans.common import case_output_schema, decode_cases, event_day, event_millis
 from feedline.session import materialize, run_dir
 from feedline.sinks.files import write_parquet_stream
-from feedline.sinks.keyed import KeyedTable, read_keyed_table, upsert_stream
+from feedline.sinks.keyed import KeyedTable, read_keyed_table, upsert_stream, upsert_table
+from feedline.sinks.slices import SlicedTable, append_stream
 from feedline.sinks.topics import write_topic, write_topic_batch
 from feedline.sources.tables import read_table, table_path
 from feedline.sources.topics import Topic, file_topic, read_topic, read_topic_batch, table_topic
@@ -89,12 +91,40 @@ def land_cases(spark: SparkSession, source: Topic, target: str, checkpoint: str,
     if ingest_time:
         cases = stamp_timestamp(cases, "insert_timestamp")
     if by_day:
-        turn = F.pmod(F.xxhash64(*cases.columns), F.lit(tasks_per_day))
-        cases = cases.withColumn("event_day", event_day()).repartition(F.col("event_day"), turn)
+        cases = _dealt_by_day(cases, tasks_per_day)
         partition_by = ["event_day"]
     return write_parquet_stream(cases, target, checkpoint, interval, drain, partition_by)
 
 
+def _dealt_by_day(cases: DataFrame, tasks_per_day: int) -> DataFrame:
+    turn = F.pmod(F.xxhash64(*cases.columns), F.lit(tasks_per_day))
+    return cases.withColumn("event_day", event_day()).repartition(F.col("event_day"), turn)
+
+
+def case_day_table(spark: SparkSession, path: str) -> SlicedTable:
+    """The landed case fields in slices by the UTC day of the event."""
+    return SlicedTable(path, "event_day", with_field(case_output_schema(spark), "event_day", T.DateType()))
+
+
+def land_case_days(spark: SparkSession, source: Topic, table: SlicedTable, checkpoint: str,
+                   starting_offsets: str = "latest", interval: str | None = LANDING_INTERVAL, drain: bool = False,
+                   tasks_per_day: int = 1, positions: str | None = None) -> StreamingQuery:
+    """Land case records by day in a table that :func:`compact_slices` can compact while this job runs.
+
+    Offsets that the broker has deleted are skipped, not failed on.  With ``positions``,
+    each micro-batch also notes there which offsets it covered per topic partition, for
+    :func:`lost_offsets` to tell what was missed.
+    """
+    messages = read_topic(spark, source, starting_offsets, fail_on_data_loss=False)
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        offsets_per_partition(batch).write.mode("overwrite").parquet(f"{positions}/batch_id={batch_id}")
+
+    cases = decode_cases(spark, messages, keep=DELIVERY_KEY)
+    return append_stream(cases, table, checkpoint, interval, drain, note if positions else None,
+                         lambda batch: _dealt_by_day(batch.drop(*DELIVERY_KEY), tasks_per_day))
+
+
 def _land_and_read(spark: SparkSession, tables_dir: str, name: str, **flags) -> DataFrame:
     run = run_dir(spark, name)
     q = land_cases(spark, case_topic(tables_dir), f"{run}/landed", f"{run}/checkpoint",
@@ -258,26 +288,62 @@ def enriched_case_table(path: str) -> KeyedTable:
 def enrich_to_table(spark: SparkSession, source: Topic, lookup: Lookup, table: KeyedTable,
                     checkpoint: str, starting_offsets: str = "latest",
                     interval: str | None = None, drain: bool = False,
-                    on_result=None, log: str | None = None) -> StreamingQuery:
+                    on_result=None, log: str | None = None, applied: str | None = None) -> StreamingQuery:
     """Upsert the latest enriched figures per (country_code, location).
 
     Rows with a null key part are rejected and counted (see ``on_result``).  A
     row replaces the stored one only when it is not older by event time, then
     broker time, partition, offset and country name, so replaying a
     micro-batch leaves the table unchanged.  A lookup that is loaded anew shows its
-    changes from the next micro-batch on.
+    changes from the next micro-batch on.  With a folder ``applied`` to remember the
+    lookup in, a change then also reaches the names already stored.
     """
     keep = ["timestamp", "partition", "offset"]
     cases = decode_cases(spark, read_topic(spark, source, starting_offsets), keep=keep)
 
     def named(rows: DataFrame) -> DataFrame:
         current = lookup(rows.sparkSession) if callable(lookup) else lookup
+        if applied and callable(lookup):
+            follow_lookup(rows.sparkSession, table, current, applied)
         return add_country_name(rows, current, ["eventTimeLong", *keep]).withColumnRenamed("timestamp", "broker_time")
 
     return upsert_stream(cases if callable(lookup) else named(cases), table, checkpoint, ENRICHED_ORDER, "if_not_older",
                          interval, drain, on_result, log, named if callable(lookup) else None)
 
 
+def correct_country_names(spark: SparkSession, table: KeyedTable, lookup: DataFrame) -> int:
+    """Give every stored row the name that ``lookup`` now has for its country code; returns how many changed.
+
+    Of a code's names the greatest counts, as when records are enriched.  Only rows
+    whose name differs are written, so a repeated correction changes nothing.
+    """
+    names = lookup.filter("country_code is not null").groupBy("country_code").agg(F.max("country_name").alias("_name"))
+    stored = read_keyed_table(spark, table)
+    changed = stored.join(bounded_broadcast(names), "country_code", "left").filter(
+        ~F.col("_name").eqNullSafe(F.col("country_name"))).withColumn("country_name", F.col("_name"))
+    changed = materialize(changed.select(stored.columns))
+    return 0 if changed.isEmpty() else upsert_table(spark, changed, table).n_written
+
+
+def follow_lookup(spark: SparkSession, table: KeyedTable, lookup: DataFrame, applied: str) -> None:
+    """Correct the stored names if ``lookup`` is not the one that was applied last.
+
+    ``applied`` is a folder that keeps each applied lookup's fingerprint.  It is
+    entered after the correction, so one that was interrupted is done again.
+    """
+    rows = lookup.select(F.xxhash64("country_code", "country_name").alias("h")).agg(F.sum(F.col("h").cast("decimal(38,0)")), F.count("*"))
+    now = "lookup {} {}".format(*rows.first())
+    try:
+        last = spark.read.schema("number long, fingerprint string").parquet(applied).orderBy(F.desc("number")).first()
+    except AnalysisException:
+        last = None
+    if last is None or last.fingerprint != now:
+        if last is not None:
+            correct_country_names(spark, table, lookup)
+        entry = spark.createDataFrame([((last.number if last else 0) + 1, now)], "number long, fingerprint string")
+        entry.coalesce(1).write.mode("append").parquet(applied)
+
+
 def upsert_enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment upsert over the case topic; return the keyed table."""
     run = run_dir(spark, "upsert_enriched_cases")

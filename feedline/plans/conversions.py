@@ -18,6 +18,7 @@ from feedline.functions import schemas, text
 from feedline.functions.stamps import stamp_epoch
 from feedline.operators.projections import drop_null_rows, rename_columns, select_columns, to_messages
 from feedline.sinks.files import append_parquet, write_orc
+from feedline.sinks.slices import SlicedTable, replace_slice
 from feedline.sinks.topics import write_topic
 from feedline.sources.files import read_csv_stream
 from feedline.sources.lines import read_documents, read_lines
@@ -89,6 +90,34 @@ def typed_daily_reports(df: DataFrame, keep: list[str] | None = None) -> DataFra
         F.col("AdminRegion2").alias("admin_region2"))
 
 
+def report_month_table(path: str) -> SlicedTable:
+    """Typed daily reports with their ``object_key``, in slices by the month in the key."""
+    typed = ("object_key string, id string, report_date date, confirmed bigint, confirmed_change bigint, deaths bigint, "
+             "deaths_change bigint, recovered bigint, recovered_change bigint, latitude double, longitude double, iso2 string, "
+             "iso3 string, country_region string, admin_region1 string, admin_region2 string, key_month string")
+    return SlicedTable(path, "key_month", T.DataType.fromDDL(typed))
+
+
+def daily_reports_by_month(spark: SparkSession, root: str, folder: str, month: str = "") -> DataFrame:
+    """Typed rows of the CSV files whose key starts with ``folder`` and then ``month`` (``yyyy-MM``).
+
+    ``key_month`` is the month that the key goes on with after ``folder``, or ``other``.
+    """
+    objects = list_objects(spark, root, folder + month).filter(F.col("object_key").endswith(".csv"))
+    found = F.regexp_extract(F.substring("object_key", len(folder) + 1, 7), "^[0-9]{4}-[0-9]{2}$", 0)
+    return typed_daily_reports(read_daily_reports(objects, root), ["object_key"]).withColumn(
+        "key_month", F.when(found != "", found).otherwise(F.lit("other")))
+
+
+def reload_report_month(spark: SparkSession, root: str, folder: str, month: str, table: SlicedTable) -> None:
+    """Read one month's daily report files again and put their rows in place of all that is stored for it.
+
+    Only files of that month are opened.  The result does not depend on the month's
+    stored rows, so it removes those that an appending conversion has doubled.
+    """
+    replace_slice(daily_reports_by_month(spark, root, folder, month), table, month)
+
+
 def field_count(line: Column) -> Column:
     """Number of comma-separated CSV fields in a line: commas outside
     double-quoted segments (quotes escaped by doubling), plus one."""

@@ -67,12 +67,12 @@ _DATE = ("CASE WHEN regexp_full_match(\"Updated\", '[0-9]{2}/[0-9]{2}/[0-9]{4}')
          "THEN CAST(try_strptime(\"Updated\", '%m/%d/%Y') AS DATE) END")
 
 
-def typed_reports_sql(source: str) -> str:
-    """Typed daily report columns over a query with the fifteen text columns."""
+def typed_reports_sql(source: str, keep: str = "") -> str:
+    """Typed daily report columns over a query with the fifteen text columns, after the columns in ``keep``."""
     counts = zip(["Confirmed", "ConfirmedChange", "Deaths", "DeathsChange", "Recovered", "RecoveredChange"],
                  ["confirmed", "confirmed_change", "deaths", "deaths_change", "recovered", "recovered_change"])
     return f"""
-SELECT "ID" AS id, {_DATE} AS report_date,
+SELECT {keep}"ID" AS id, {_DATE} AS report_date,
        {", ".join(f'{_COUNT.format(c=chr(34) + c + chr(34))} AS {n}' for c, n in counts)},
        {_DECIMAL.format(c='"Latitude"')} AS latitude, {_DECIMAL.format(c='"Longitude"')} AS longitude,
        "ISO2" AS iso2, "ISO3" AS iso3, "Country_Region" AS country_region,
