@@ -188,11 +188,6 @@ def split_payloads(messages: DataFrame, schema: T.StructType, fields: list[str],
                           keep=["partition", "offset", "payload", "reason"])
 
 
-def split_case_payloads(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """Case messages decoded, with ``reason`` set for those that cannot be landed."""
-    return split_payloads(messages, schemas.case_schema(spark), schemas.CASE_FIELDS)
-
-
 def land_with_quarantine(spark: SparkSession, source: Topic, good_path: str, quarantine_path: str,
                          checkpoint: str, starting_offsets: str = "latest",
                          interval: str | None = LANDING_INTERVAL, drain: bool = False,
@@ -478,7 +473,7 @@ def late_case_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_counts_stream(spark: SparkSession, source: Topic, table: KeyedTable, checkpoint: str,
                          starting_offsets: str = "latest", interval: str | None = None,
-                         drain: bool = False) -> StreamingQuery:
+                         drain: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Count distinct case records per country code and UTC hour of event time.
 
     One stream lands each delivery once, in ``checkpoint``/unique; a second one
@@ -486,7 +481,7 @@ def hourly_counts_stream(spark: SparkSession, source: Topic, table: KeyedTable,
     an event time in the far future shuts out nothing: the state is one row per
     country code and hour.  Updated windows are upserted into ``table`` keyed by
     (country_code, window_start) after each micro-batch.  Returns the counting
-    stream; the landing stream runs beside it under the same session.
+    stream and the landing stream; watch both, since counting goes quiet if landing fails.
     """
     unique = f"{checkpoint}/unique"
     landing = dedupe_stream(spark, source, unique, f"{checkpoint}/landing", starting_offsets,
@@ -504,15 +499,15 @@ def hourly_counts_stream(spark: SparkSession, source: Topic, table: KeyedTable,
     # Counts and maxima only grow, so "not smaller" is "not older": replayed
     # micro-batches change nothing.
     return upsert_stream(counts, table, f"{checkpoint}/counts", ["n_records", "max_confirmed"],
-                         "if_not_older", interval, drain)
+                         "if_not_older", interval, drain), landing
 
 
 def stream_hourly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly case counts per country code over the whole case topic."""
     run = run_dir(spark, "stream_hourly_case_counts")
     table = KeyedTable(f"{run}/table", ("country_code", "window_start"))
-    drain(hourly_counts_stream(spark, case_topic(tables_dir), table, f"{run}/checkpoint",
-                               starting_offsets="earliest", drain=True))
+    for query in hourly_counts_stream(spark, case_topic(tables_dir), table, f"{run}/checkpoint", "earliest", drain=True):
+        drain(query)
     return read_keyed_table(spark, table).select("country_code", "window_start", "n_records",
                                                  "max_confirmed")
 

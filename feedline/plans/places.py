@@ -128,3 +128,21 @@ def cases_near_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cases in places within 50 km of every registered site."""
     return cases_around(read_table(spark, tables_dir, REGISTRY_TABLE),
                         current_places(spark, read_topic_batch(spark, case_topic(tables_dir))))
+
+
+def travel_briefs(notices: DataFrame, objects: DataFrame, places: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each location's newest travel notice beside the current case figures of the country of that name.
+
+    ``notices`` are rows of landed files with ``object_key`` and ``place`` in the file.
+    The newest is the last one in the file modified last, of equal ones that with the
+    greatest key.  A lookup code listed under two names counts for both.
+    """
+    dated = notices.filter("location is not null").join(objects.select("object_key", "last_modified"), "object_key")
+    order = ["last_modified", "object_key", "place"]
+    newest = latest_per_key(dated, ["location"], order, ["data", "object_key", "last_modified"])
+    counts = dated.groupBy("location").agg(F.count("*").alias("n_notices"))
+    names = lookup.select(_plain("country_code").alias("country_code"), F.col("country_name").alias("location")).dropna().distinct()
+    figures = places.drop("location").join(names, "country_code").groupBy("location").agg(
+        F.sum("confirmed").alias("confirmed"), F.sum("dead").alias("dead"))
+    return newest.join(counts, "location").join(figures, "location", "left").select(
+        "location", "data", "object_key", F.col("last_modified").alias("notice_time"), "n_notices", "confirmed", "dead")

@@ -187,6 +187,11 @@ def transaction_features(rows: DataFrame) -> DataFrame:
     })
 
 
+def transaction_number() -> Column:
+    """The transaction number in ``fields``, without white space around it."""
+    return F.regexp_replace(text.field("fields", TRANS_NUM_FIELD), r"^\s+|\s+$", "")
+
+
 def labelled_transactions(messages: DataFrame) -> DataFrame:
     """Distinct records with at least 12 fields and a 0/1 label, one per transaction
     number (the last delivered), with ``trans_num``, ``label`` and ``fields``."""
@@ -195,7 +200,7 @@ def labelled_transactions(messages: DataFrame) -> DataFrame:
     flag = F.trim(text.field("fields", FLAG_FIELD))
     rows = rows.filter(flag.isin("0", "1")).select(
         *DELIVERY_KEY,
-        F.regexp_replace(text.field("fields", TRANS_NUM_FIELD), r"^\s+|\s+$", "").alias("trans_num"),
+        transaction_number().alias("trans_num"),
         flag.cast("int").alias("label"),
         "fields")
     return latest_per_key(rows, ["trans_num"], ["partition", "offset"], ["label", "fields"])
@@ -224,7 +229,9 @@ def fraud_estimator() -> Pipeline:
 def fit_fraud_model(train: DataFrame) -> PipelineModel:
     """Fit the pipeline on labelled training rows (``fields`` and ``label``)."""
     feats = transaction_features(train)
-    rate = feats.agg(F.avg("label")).first()[0] or 0.5
+    rate = feats.agg(F.avg("label")).first()[0]
+    if rate in (None, 0.0, 1.0):
+        rate = 0.5  # one class only: nothing to balance
     weighted = feats.withColumn(
         "weight", F.when(F.col("label") == 1, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1 - rate))))
     return fraud_estimator().fit(weighted)
@@ -272,9 +279,9 @@ def score_stream(spark: SparkSession, source: Topic, model_path: str, target: To
     rows = rows.filter(F.col("value").isNotNull() & (F.size("fields") > TRANS_NUM_FIELD))
     scored = score(model, rows)
     review = scored.filter(F.col("score") >= F.lit(threshold)).select(
-        F.trim(text.field("fields", TRANS_NUM_FIELD)).alias("key"),
+        transaction_number().alias("key"),
         F.to_json(F.struct(
-            F.trim(text.field("fields", TRANS_NUM_FIELD)).alias("trans_num"),
+            transaction_number().alias("trans_num"),
             text.field("fields", CARD_FIELD).alias("cc_num"),
             F.col("score"), F.col("value").alias("record"))).alias("value"))
     return write_topic(review, target, checkpoint, "append", interval, drain)

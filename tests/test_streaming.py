@@ -103,7 +103,8 @@ def test_hourly_counts_across_micro_batches(spark, scratch):
     _write_files(spark, rows, src, 3)
     table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"))
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
-    q = drain(cases.hourly_counts_stream(spark, topic, table, os.path.join(scratch, "ck"), drain=True))
+    q, landing = map(drain, cases.hourly_counts_stream(spark, topic, table, os.path.join(scratch, "ck"), drain=True))
+    assert len(landing.recentProgress) >= 3
     assert len(q.recentProgress) >= 3
     got = {(r.country_code, r.window_start): (r.n_records, r.max_confirmed)
            for r in read_keyed_table(spark, table).collect()}
@@ -224,7 +225,8 @@ def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
     table = KeyedTable(os.path.join(scratch, "table"), ("country_code", "window_start"))
     topic = file_topic("cases", src, options={"maxFilesPerTrigger": "1"})
     ck = os.path.join(scratch, "ck")
-    drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
+    for q in cases.hourly_counts_stream(spark, topic, table, ck, drain=True):
+        drain(q)
     late_ms = int((BASE - dt.timedelta(days=20)).timestamp() * 1000)
     extra = rows[:5] + [(None, bytearray(_case("aa", "late place", late_ms, 999).encode()), "cases", 0, 500,
                          BASE + dt.timedelta(days=1), 0)]
@@ -232,7 +234,8 @@ def test_hourly_counts_restart_with_late_and_repeated_records(spark, scratch):
     os.makedirs(more)
     _write_files(spark, extra, more, 1)
     os.replace(os.path.join(more, "m000.parquet"), os.path.join(src, "m900.parquet"))
-    drain(cases.hourly_counts_stream(spark, topic, table, ck, drain=True))
+    for q in cases.hourly_counts_stream(spark, topic, table, ck, drain=True):
+        drain(q)
     got = {(r.country_code, r.window_start): (r.n_records, r.max_confirmed)
            for r in read_keyed_table(spark, table).collect()}
     groups: dict = {}
