@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedline.session import materialize
+
 # Executors need not have this package installed: its functions travel with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,13 +47,15 @@ class RoleModel:
     """States as (role, starts a turn), with logarithms of their chances.
 
     ``emissions`` has a row of chances per feature value, by state; values never
-    seen count as their kind's entry under the kind alone.
+    seen count as their kind's entry under the kind alone.  ``speakers`` are the marker
+    names that set off turns of one role; others belong to the text.
     """
 
     states: list[tuple[str, bool]]
     start: np.ndarray
     steps: np.ndarray
     emissions: dict[str, np.ndarray]
+    speakers: frozenset[str] = frozenset()
 
     def decode(self, lines: list[str]) -> list[tuple[str, bool]]:
         """The most likely state of every line."""
@@ -71,25 +75,29 @@ class RoleModel:
         return path[::-1]
 
     def turns(self, transcript: str | None) -> list[dict[str, str]]:
-        """Roles and texts of the turns; markers and blank lines around a turn's text are left out."""
+        """Roles and texts of the turns; speaker markers and blank lines around a turn's text are left out.
+
+        A model that has learned no role makes the whole transcript one turn of role ``unknown``.
+        """
         if not (transcript or "").strip():
             return []
         lines, turns = transcript.split("\n"), []
-        for line, (role, first) in zip(lines, self.decode(lines)):
+        for line, (role, first) in zip(lines, self.decode(lines) or [("unknown", False)] * len(lines)):
             if first or not turns:
                 marker = MARKER.match(line)
+                marker = marker if marker and (marker["framed"] or marker["named"]).lower() in self.speakers else None
                 turns.append((role, [line[marker.end():] if marker else line]))
             else:
                 turns[-1][1].append(line)
         return [{"role": role, "text": text} for role, part in turns if (text := "\n".join(part).strip())]
 
 
-def fit_roles(labelled: DataFrame, most_values: int = 5000) -> RoleModel:
+def fit_roles(labelled: DataFrame, least_share: float = 1e-4) -> RoleModel:
     """Count transitions and features over all rows of ``labelled``.
 
     ``lines`` holds a transcript's lines in order, as structs of ``text``, ``role``
-    and ``first`` (whether the line starts a turn).  Only the counts reach the
-    session: those of the ``most_values`` most frequent ones.
+    and ``first`` (whether the line starts a turn).  Only counts reach the session, and
+    only those of at least ``least_share`` of all lines, which bounds their number.
     """
     def count(batches):
         for batch in batches:
@@ -103,8 +111,10 @@ def fit_roles(labelled: DataFrame, most_values: int = 5000) -> RoleModel:
                 [pa.array([s for s, _ in counts], pa.string()), pa.array([v for _, v in counts], pa.string()),
                  pa.array(list(counts.values()), pa.int64())], ["state", "value", "n"])
 
-    rows = labelled.select("lines").mapInArrow(count, "state string, value string, n long").groupBy("state", "value").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "state", "value").limit(most_values).collect()
+    counts = materialize(labelled.select("lines").mapInArrow(count, "state string, value string, n long").groupBy(
+        "state", "value").agg(F.sum("n").alias("n")))
+    lines = counts.filter(F.col("value").startswith("after:")).agg(F.sum("n")).first()[0] or 0
+    rows = counts.filter(F.col("n") >= lines * least_share).orderBy("state", "value").collect()
     names = sorted({r["state"] for r in rows})
     place = {name: i for i, name in enumerate(names)}
     tables: dict[str, np.ndarray] = {}
@@ -116,11 +126,18 @@ def fit_roles(labelled: DataFrame, most_values: int = 5000) -> RoleModel:
     chances = {value: np.log(table / kinds[value.split(":")[0]]) for value, table in tables.items()}
     unseen = {kind: np.log(0.5 / total) for kind, total in kinds.items()}
     # "after" counts say how often a state follows another; normalise them by the state before.
-    follows = np.array([tables.get(f"after:{name}", np.full(len(names), 0.5)) for name in names]).reshape(len(names), -1)
+    follows = np.array([tables.get(f"after:{name}", np.full(len(names), 0.5)) for name in names]).reshape(len(names), len(names))
     first = tables.get("after:", np.full(len(names), 0.5))
+    # A speaker's name sets off turns of one role, and a fair share of them.
+    speakers = set()
+    for value, table in tables.items():
+        at = int(table.argmax())
+        turns = sum(t[at] - 0.5 for v, t in tables.items() if v.startswith("after:"))
+        if value.startswith("marker:") and names[at].endswith("True") and table[at] >= 0.9 * table.sum() - len(names) and table[at] > 0.01 * turns:
+            speakers.add(value.removeprefix("marker:"))
     return RoleModel(
         [(name.split("\t")[0], name.endswith("True")) for name in names], np.log(first / max(first.sum(), 1)),
-        np.log(follows / np.maximum(follows.sum(axis=1, keepdims=True), 1)), {**unseen, **chances})
+        np.log(follows / np.maximum(follows.sum(axis=1, keepdims=True), 1)), {**unseen, **chances}, frozenset(speakers))
 
 
 def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:

@@ -3,7 +3,8 @@
 Every round points each node at the smallest neighbour it has seen, first for
 larger and then for smaller neighbours, so trees flatten into stars in a number
 of rounds that grows with the logarithm of the longest chain.  Minima combine
-before each shuffle, so a node with very many links is no bottleneck.
+before each shuffle, and the links of a node with very many of them meet its
+minimum where they are, so such a node is no bottleneck.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedline.operators.enrich import join_spread
 from feedline.session import materialize
 
 
@@ -27,7 +29,7 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
         else links.select(F.col("a").alias("node"), F.col("b").alias("near"))
     least = around.groupBy("node").agg(F.min("near").alias("least")).select(
         F.col("node").alias("_node"), F.least("node", "least").alias("_least"))
-    moved = around.join(least, F.col("node") == F.col("_node"))
+    moved = join_spread(around, least, "node", "_node")
     if both_ways:
         pairs = moved.filter(F.col("near") > F.col("node")).select(F.col("near").alias("a"), F.col("_least").alias("b"))
     else:

@@ -54,7 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13,
     """Documents that hold a passage of a benchmark text: ``doc_id``, ``item_id``, ``matched``, ``position``.
 
     A passage is ``stretch`` words in a row, or the whole text if it is shorter,
-    of which at most ``allowed`` are substituted.  ``matched`` counts the equal words
+    of which at most ``allowed`` are substituted.  In texts shorter than ``stretch`` a
+    substitution can hide all seeds; exact copies of them are always found.  ``matched`` counts the equal words
     where the whole benchmark text is laid beside the document, at the best place,
     and ``position`` is the document word (from 0) at which that text would start.
     Benchmark texts that are equal word for word are reported under their smallest

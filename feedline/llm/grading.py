@@ -118,9 +118,10 @@ def fit_grades(rated: DataFrame, sample_size: int = 8000, seed: int = 0) -> Grad
                 [pa.array(slots, pa.list_(pa.int32())), batch.column("grade")], ["slots", "grade"])
 
     usable = rated.filter(F.col("grade").isNotNull()).select("text", F.col("grade").cast("int").alias("grade"))
-    share = sample_size / max(1, usable.count())
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) * F.lit(2.0 ** -53)
-    rows = usable.filter(draw < share).limit(2 * sample_size).mapInArrow(encode, "slots array<int>, grade int").toArrow()
+    key = F.xxhash64(F.lit(seed), "text")
+    share = sample_size / max(1, usable.agg(F.approx_count_distinct(key)).first()[0])  # copies of a text count once
+    draw = F.shiftrightunsigned(key, 11) * F.lit(2.0 ** -53)
+    rows = usable.filter(draw < share).dropDuplicates(["text", "grade"]).limit(2 * sample_size).mapInArrow(encode, "slots array<int>, grade int").toArrow()
     if not rows.num_rows:
         return GradeModel([0], np.zeros(SLOTS), np.zeros(0))
     return fit_slots([np.array(s, np.int32) for s in rows.column("slots").to_pylist()], rows.column("grade").to_numpy())

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Executors need not have this package installed: its functions travel with the job.
@@ -98,20 +98,23 @@ class LanguageModel:
 
 
 def sample_labelled(labelled: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """About ``size`` rows of (``text``, ``lang``), equally many per language where there are enough.
+    """About ``size`` distinct texts (``text``, ``lang``), equally many per language where there are enough.
 
-    Rows are chosen by a hash of the text, so reruns agree.  Only the number of
-    rows per language reaches the session; at most ``size`` languages are used,
-    the most frequent first.
+    Texts are chosen by their hash, so reruns agree, and copies of a text count once.
+    Only the number of texts per language reaches the session; at most ``size``
+    languages are used, the most frequent first.
     """
-    usable = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size).collect()
+    usable = labelled.select("text", "lang", F.xxhash64(F.lit(seed), "text").alias("_draw")).filter(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("_draw").alias("count")).orderBy(F.desc("count"), "lang").limit(size).collect()
     share = size / max(1, len(counts))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) * F.lit(2.0 ** -53)
+    draw = F.shiftrightunsigned("_draw", 11) * F.lit(2.0 ** -53)
+    # A little more than the share is drawn, since counts are estimates, and then cut to it.
     rates = usable.sparkSession.createDataFrame(
-        [(r["lang"], min(1.0, share / r["count"])) for r in counts], "_lang string, _rate double")
-    return usable.join(F.broadcast(rates), F.col("lang") == F.col("_lang")).filter(
-        draw < F.col("_rate")).select("text", "lang").limit(2 * size)
+        [(r["lang"], min(1.0, 1.2 * share / r["count"])) for r in counts], "_lang string, _rate double")
+    drawn = usable.join(F.broadcast(rates), F.col("lang") == F.col("_lang")).filter(draw < F.col("_rate")).dropDuplicates(["_draw", "lang"])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.shiftrightunsigned("_draw", 11)))
+    return drawn.withColumn("_rank", rank).filter(F.col("_rank") <= max(1, round(share))).select("text", "lang")
 
 
 def _solve(across: np.ndarray, among: np.ndarray, langs: np.ndarray, ridge: float) -> np.ndarray:
@@ -123,11 +126,12 @@ def _solve(across: np.ndarray, among: np.ndarray, langs: np.ndarray, ridge: floa
 
 
 def confidence_limit(across: np.ndarray, among: np.ndarray, picked: np.ndarray, langs: np.ndarray, ridge: float,
-                     folds: int = 5) -> float:
+                     folds: int = 5, most_lost: float = 0.002) -> float:
     """The confidence that best parts texts of learned languages from those of others.
 
     Models are fitted without a share of the texts and without some languages, and
-    score both.  The limit with the fewest errors, as shares of the two kinds, is taken.
+    score both.  The limit with the fewest errors, as shares of the two kinds, is taken,
+    or a lower one if more than ``most_lost`` of the learned languages' texts were below it.
     """
     languages, number = np.unique(langs, return_inverse=True)
     groups = min(len(languages), folds)
@@ -148,7 +152,8 @@ def confidence_limit(across: np.ndarray, among: np.ndarray, picked: np.ndarray,
     kinds = [np.sort(np.concatenate(scores)) if scores else np.zeros(0) for scores in (known, unknown)]
     below = [np.searchsorted(scores, steps) / max(1, len(scores)) for scores in kinds]
     errors = below[0] - below[1]
-    return float(np.median(steps[errors <= errors.min() + 1e-9]))
+    best = float(np.median(steps[errors <= errors.min() + 1e-9]))
+    return min(best, float(np.quantile(kinds[0], most_lost))) if len(kinds[0]) else best
 
 
 def fit_language_model(labelled: DataFrame, sample_size: int = 2000, landmarks: int = 400,

@@ -18,6 +18,7 @@ from feedline.operators.enrich import bounded_broadcast
 from feedline.session import materialize
 
 PLACE = ["_doc", "_text", "first"]
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def line_windows(docs: DataFrame, min_words: int) -> DataFrame:
@@ -27,7 +28,7 @@ def line_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """
     lines = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"),
                         F.posexplode(F.split("text", "\n")).alias("line", "words")).select(
-        "_doc", "_text", "line", F.xxhash64(F.trim("words")).alias("hash"), count_words(F.col("words")).alias("words"))
+        "_doc", "_text", "line", F.xxhash64(F.btrim("words", F.lit(BLANKS))).alias("hash"), count_words(F.col("words")).alias("words"))
     rows = lines.filter("words > 0").repartition("_doc", "_text").dropDuplicates(["_doc", "_text", "line"])
     document = Window.partitionBy("_doc", "_text")
     placed = rows.withColumn("end", F.sum("words").over(document.orderBy("line"))).withColumn(
@@ -66,6 +67,15 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
         F.struct(*PLACE) > F.col("origin")).select(*PLACE, "last")
 
 
+def separate_runs(runs: DataFrame) -> DataFrame:
+    """The same lines as ``runs``, in ranges that do not overlap within a document."""
+    above = Window.partitionBy("_doc", "_text").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("_doc", "_text").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    marked = runs.withColumn("_fresh", F.coalesce(F.col("first") > F.max("last").over(above), F.lit(True)).cast("int"))
+    return marked.withColumn("_range", F.sum("_fresh").over(so_far)).groupBy("_doc", "_text", "_range").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")).drop("_range")
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete from ``text`` every line in a run of lines that repeats an earlier one.
 
@@ -77,17 +87,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     document.  ``n_chars``, if there, is brought up to date, and ``removed_lines``
     tells how many lines went; an input column of that name is replaced.
     """
-    runs = repeated_runs(docs, min_words).groupBy("_doc", "_text").agg(
-        F.collect_set(F.struct("first", "last")).alias("_runs"))
+    runs = separate_runs(repeated_runs(docs, min_words)).groupBy("_doc", "_text").agg(
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("_runs"))
     joined = docs.withColumn("_hash", F.xxhash64("text")).join(
         runs, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.exists("_runs", lambda run: i.between(run["first"], run["last"])))
-    changed = joined.withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
+    split = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n")))
+    # What stays lies between the end of one run and the start of the next.
+    starts = F.concat(F.array(F.lit(0)), F.transform("_runs", lambda run: run["last"] + 1))
+    ends = F.concat("_runs.first", F.array(F.size("_lines")))
+    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("_lines", start + 1, end - start)))
+    changed = split.withColumn("_kept", kept)
     result = changed.withColumns({
-        "removed_lines": F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")),
+        "removed_lines": F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")),
         "text": F.coalesce(F.array_join("_kept", "\n"), "text")})
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.char_length("text").cast(
             docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return result.drop("_hash", "_doc", "_text", "_runs", "_kept")
+    return result.drop("_hash", "_doc", "_text", "_runs", "_lines", "_kept")
