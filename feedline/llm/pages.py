@@ -24,11 +24,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 3  # lines summed at a time
 
+# Attributes up to the end of a tag.  Quotes count only after an equals sign, and a tag never closed takes the rest of the page.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])" + ATTRIBUTES + r".*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>" + ATTRIBUTES + r")"
+    r"|<[!?/][^>]*+(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-hidden|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -51,14 +53,22 @@ INSET_NAMES = set(
     "ad ads advert adverts advertisement advertising banner consent cookie cookies dialog feedback form gdpr modal "
     "newsletter notice notices pager pagination popup promo promotion reactions reply search share sharing signup social "
     "sponsor sponsored subscribe widget widgets".split())
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+TITLE_NAMES = set("article entry post title".split())
+LONG = 300  # characters outside links that make an element more than an inset
 
 
-def blank_lines(tag: str, attrs: str, in_article: bool) -> int:
+def blank_lines(tag: str, attrs: str, in_article: bool, size: int, most: bool) -> int:
     """Blank lines left by an element that is no part of the article, by its tag, class, id, role or hiding.
 
     One for what often stands between two paragraphs, a whole window for what
-    surrounds articles, and zero for an element to keep.
+    surrounds articles, and zero for an element to keep.  ``size`` counts its characters
+    outside links, and ``most`` tells whether they are most of the page's.  Names are only
+    a hint: but for comments, they remove no element that holds most of the text, and
+    in an article a word within a longer name removes only short elements.
     """
+    if tag == "form" and most:
+        return 0
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return 1 if tag in INSET_TAGS else WINDOW
     if not attrs or tag in ("html", "body", "main"):
@@ -75,7 +85,10 @@ def blank_lines(tag: str, attrs: str, in_article: bool) -> int:
                 continue  # often made from the title
             # Parts of an article are named after their subject, as in "related-work": only a whole name tells.
             names = set(value.split() if tag in HEADINGS or tag in ("article", "section") else re.split(r"[^a-z]+", value))
-            if names & SURROUNDING_NAMES or (not in_article and "header" in names):
+            found = names & (SURROUNDING_NAMES | INSET_NAMES)
+            if not names & COMMENT_NAMES and (most or (in_article and size >= LONG and not found & set(value.split()))):
+                continue
+            if names & SURROUNDING_NAMES or (not in_article and "header" in names and not names & TITLE_NAMES):
                 return WINDOW
             if names & INSET_NAMES:
                 return 1
@@ -96,6 +109,18 @@ def _ends(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
+def _text_before(html: str, tokens: list[re.Match]) -> list[int]:
+    """For every token, the characters of text outside links before it; then those of the whole page."""
+    sums, total, linked, at = [], 0, False, 0
+    for token in tokens:
+        total += 0 if linked else len(html[at:token.start()].strip())
+        sums.append(total)
+        at = token.end()
+        if (token["tag"] or "").lower() == "a":
+            linked = not token["close"]
+    return [*sums, total + len(html[at:].strip())]
+
+
 def _end_of(html: str, tokens: list[re.Match], ends: dict[int, int], starts: dict[int, int], i: int) -> tuple[int, int]:
     """Where the page goes on after the element that starts at token ``i``: the next token, and the place in ``html``.
 
@@ -133,6 +158,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     tokens = list(TOKEN.finditer(html))
     ends = _ends(tokens)
     starts = {end: start for start, end in ends.items()}
+    before = _text_before(html, tokens)
     lines: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
     state = {"weight": 0}
@@ -159,7 +185,9 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         add(html[at:token.start()])
         at = token.end()
         tag, closing = (token["tag"] or "").lower(), bool(token["close"])
-        blank = 0 if closing or not tag or tag in VOID else blank_lines(tag, token["attrs"], landmark_end >= 0)
+        size = 0 if closing else before[ends.get(i, -1)] - before[i]
+        blank = 0 if closing or not tag or tag in VOID else blank_lines(
+            tag, token["attrs"], landmark_end >= 0, size, 2 * size > before[-1])
         if blank:
             close_line()
             if landmark_end < 0:
