@@ -29,6 +29,7 @@ TXN_TABLE = "txn_messages"
 FLAG_FIELD = 10
 CARD_FIELD = 0
 TIME_FIELD = 1
+MERCHANT_FIELD = 2
 AMOUNT_FIELD = 4
 LATITUDE_FIELD = 8
 LONGITUDE_FIELD = 9
@@ -67,12 +68,17 @@ def split_transaction_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_transactions(read_topic_batch(spark, txn_topic(tables_dir)))
 
 
+def written_seconds(fields: str) -> Column:
+    """The record's time (``yyyy-MM-dd HH:mm:ss``, taken as UTC) in epoch seconds, null if it is not one."""
+    written = text.field(fields, TIME_FIELD)
+    return F.unix_seconds(F.when(written.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
+                                 F.try_to_timestamp(F.concat(written, F.lit("Z")))))
+
+
 def located_transactions(messages: DataFrame) -> DataFrame:
     """Card, time in epoch seconds and place of each delivered record that has a valid time and coordinates."""
-    written = text.field("fields", TIME_FIELD)
-    time = F.when(written.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.try_to_timestamp(F.concat(written, F.lit("Z"))))
     return with_fields(messages, ["partition", "offset"]).select(
-        "partition", "offset", text.field("fields", CARD_FIELD).alias("cc_num"), F.unix_seconds(time).alias("at"),
+        "partition", "offset", text.field("fields", CARD_FIELD).alias("cc_num"), written_seconds("fields").alias("at"),
         text.strict_decimal(text.field("fields", LATITUDE_FIELD)).alias("lat"),
         text.strict_decimal(text.field("fields", LONGITUDE_FIELD)).alias("lon")).filter(
         F.col("at").isNotNull() & F.col("cc_num").isNotNull() & F.col("lat").between(-90, 90)
