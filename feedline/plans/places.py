@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from feedline.functions.text import strict_decimal, strict_integer
+from feedline.operators.components import connected_components
 from feedline.operators.latest import latest_per_key
 from feedline.plans.cases import case_topic
 from feedline.plans.common import decode_cases, event_day
 from feedline.plans.conversions import typed_daily_reports
 from feedline.plans.feeds import REPORT_TABLE, decode_daily_reports
 from feedline.plans.sites import REGISTRY_TABLE
+from feedline.session import materialize
 from feedline.sources.tables import read_table
 from feedline.sources.topics import read_topic_batch, table_topic
 
@@ -36,7 +39,7 @@ def placed_cases(spark: SparkSession, messages: DataFrame) -> DataFrame:
 def current_places(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """The latest figures and coordinates of each place."""
     return latest_per_key(placed_cases(spark, messages), PLACE, ["eventTimeLong", *ARRIVAL],
-                          ["latitude", "longitude", "confirmed", "dead"])
+                          ["latitude", "longitude", "confirmed", "dead", "velocity_confirmed"])
 
 
 def daily_curve(cases: DataFrame) -> DataFrame:
@@ -146,3 +149,75 @@ def travel_briefs(notices: DataFrame, objects: DataFrame, places: DataFrame, loo
         F.sum("confirmed").alias("confirmed"), F.sum("dead").alias("dead"))
     return newest.join(counts, "location").join(figures, "location", "left").select(
         "location", "data", "object_key", F.col("last_modified").alias("notice_time"), "n_notices", "confirmed", "dead")
+
+
+def join_areas(places: DataFrame, within_km: float = 50.0) -> DataFrame:
+    """Join places into areas: two at most ``within_km`` apart share one, and so do chains of such pairs.
+
+    Adds ``area_<column>`` for the columns of a place's name (those of the area's first
+    place), and the area's ``n_places`` and ``new_confirmed``.  ``within_km`` is at least 0.1 and
+    small beside the Earth's radius.  Places without usable coordinates are left out.
+
+    Space is cut into small cells whose places are all within the distance of each other.  So
+    only cells need linking, and the places of two cells are compared only where both lie in
+    the same or neighbouring cubes as wide as the distance.
+    """
+    side = within_km * 0.999 / 3 ** 0.5
+
+    def cell(width: float) -> Column:
+        # 21 bits per axis hold all cells down to a width of a few metres.
+        return sum((F.floor(F.col(axis) / width) + 2 ** 20) * 2 ** (21 * i) for i, axis in enumerate("xyz"))
+
+    placed = materialize(_on_globe(places).withColumn("cell", cell(side)))
+    spots = placed.select("latitude", "longitude", "x", "y", "z", "cell").distinct()
+    cube = [F.floor(F.col(axis) / F.lit(within_km * 1.01)).alias(f"c{axis}") for axis in "xyz"]
+    there = spots.select("cell", "latitude", "longitude", *cube)
+    around = there.select(F.col("cell").alias("_cell"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "cx", "cy", "cz")
+    for axis in "xyz":
+        around = around.withColumn(f"c{axis}", F.explode(F.sequence(F.col(f"c{axis}") - 1, F.col(f"c{axis}") + 1)))
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
+    links = there.join(around, ["cx", "cy", "cz"]).filter((F.col("cell") < F.col("_cell")) & (km <= within_km)).select(
+        F.col("cell").alias("a"), F.col("_cell").alias("b")).distinct()
+    areas = placed.join(connected_components(links), F.col("cell") == F.col("node"), "left").withColumn(
+        "area", F.coalesce("root", "cell"))
+    totals = areas.groupBy("area").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n_places"),
+                                       F.sum("velocity_confirmed").alias("new_confirmed"))
+    return areas.select(*PLACE, "area").join(totals, "area").select(
+        *PLACE, *[F.col(f"first.{name}").alias(f"area_{name}") for name in PLACE], "n_places", "new_confirmed")
+
+
+def outbreak_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring places with rising case counts, joined into areas across country borders."""
+    places = current_places(spark, read_topic_batch(spark, case_topic(tables_dir)))
+    return join_areas(places.filter("velocity_confirmed > 0"))
+
+
+ADDRESS = ["city", "countryCode", "postalCode", "countryName"]
+# Addresses carry five decimals and case records six; equal points differ by less than one unit of the fifth.
+SAME_POINT = "0.00001"
+
+
+def with_addresses(places: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every row of ``places`` with the newest address at its coordinates, or nulls.
+
+    An address matches if latitude and longitude each differ by less than 0.00001
+    degrees, compared as decimal numbers.  The newest has the greatest
+    ``api_timestamp``; ties go to the greatest city, country code, postal code and name.
+    """
+    unit = F.lit(SAME_POINT).cast("decimal(6,5)")
+    point = {name: F.col(name).try_cast("decimal(28,15)") for name in ("latitude", "longitude")}
+    order = [strict_integer("api_timestamp"), *ADDRESS]
+    # One address per written point first, so repeated files and lines do not multiply anything.
+    written = {name: F.when(strict_decimal(name).isNotNull(), F.trim(name).try_cast("decimal(28,15)")) for name in point}
+    known = latest_per_key(addresses.withColumns(written).dropna(subset=list(point)), list(point), order, ["api_timestamp", *ADDRESS])
+    grid = {name: F.floor(F.col(name) / unit).cast("long") for name in point}
+    known = known.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "api_timestamp", *ADDRESS,
+                         grid["latitude"].alias("gy"), grid["longitude"].alias("gx"))
+    for axis in ("gy", "gx"):
+        known = known.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    points = places.select(*[column.alias(name) for name, column in point.items()]).dropna().distinct()
+    near = points.withColumns({"gy": grid["latitude"], "gx": grid["longitude"]}).join(known, ["gy", "gx"]).filter(
+        (F.abs(F.col("latitude") - F.col("_lat")) < unit) & (F.abs(F.col("longitude") - F.col("_lon")) < unit))
+    best = latest_per_key(near, list(point), order, ADDRESS).withColumnsRenamed({name: f"_{name}" for name in point})
+    return places.join(best, (point["latitude"] == F.col("_latitude")) & (point["longitude"] == F.col("_longitude")), "left").select(
+        *PLACE, *ADDRESS)

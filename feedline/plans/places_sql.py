@@ -5,7 +5,7 @@ from feedline.plans.feeds_sql import DECODED_REPORTS_SQL, typed_reports_sql
 
 _PLACED = f"""
 SELECT lower(trim(country_code, ' ')) AS code, lower(trim(location, ' ')) AS place, latitude, longitude, confirmed, dead,
-       "eventTimeLong" AS ms, "timestamp" AS t, "partition" AS p, "offset" AS o
+       velocity_confirmed, "eventTimeLong" AS ms, "timestamp" AS t, "partition" AS p, "offset" AS o
 FROM ({DECODED_CASES_SQL}) WHERE country_code IS NOT NULL AND location IS NOT NULL AND "eventTimeLong" IS NOT NULL
 """
 _CURRENT = f"""
@@ -55,3 +55,18 @@ SELECT any_value(site_id) AS site_id, count(km) AS n_places, coalesce(sum(confir
        coalesce(sum(dead), 0) AS dead, min(km) AS nearest_km
 FROM sites LEFT JOIN (SELECT * FROM near WHERE km <= 50) USING (n) GROUP BY n
 """
+
+OUTBREAK_AREAS_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT code, place, latitude, longitude, velocity_confirmed AS new, row_number() OVER (ORDER BY code, place) AS n FROM ({_CURRENT})
+  WHERE velocity_confirmed > 0 AND abs(latitude) <= 90 AND isfinite(longitude)),
+links AS (
+  SELECT p.n AS a, q.n AS b FROM p, p q WHERE abs(p.latitude - q.latitude) < 1 AND 2 * 6371 * asin(least(1, sqrt(
+      pow(sin(radians(p.latitude - q.latitude) / 2), 2)
+      + cos(radians(p.latitude)) * cos(radians(q.latitude)) * pow(sin(radians(p.longitude - q.longitude) / 2), 2)))) <= 50),
+reach(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+SELECT p.code AS country_code, p.place AS location, f.code AS area_country_code, f.place AS area_location, n_places, new_confirmed
+FROM (SELECT r.a, min(r.b) AS first, count(*) AS n_places, CAST(sum(q.new) AS BIGINT) AS new_confirmed
+      FROM reach r JOIN p q ON q.n = r.b GROUP BY r.a) t
+JOIN p ON p.n = t.a JOIN p f ON f.n = t.first
+"""
