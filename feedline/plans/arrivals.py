@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline.functions.schemas import with_field
 from feedline.functions.stamps import stamp_epoch
 from feedline.plans import conversions
-from feedline.plans.objects import LANDING_BUCKET, arrivals, notified_objects
+from feedline.plans.objects import LANDING_BUCKET, arrivals, kind_of, notified_objects
 from feedline.sinks.files import write_parquet_stream
-from feedline.sources.objects import existing_objects
+from feedline.sources.objects import existing_objects, list_objects
 from feedline.streaming.controls import with_checkpoint, with_trigger
 from feedline.session import materialize
 
@@ -106,6 +106,46 @@ def ingest_on_arrival_stream(spark: SparkSession, notices: DataFrame, bucket_roo
     return with_trigger(with_checkpoint(writer, checkpoint), interval, drain).start()
 
 
+def backfill_missed(spark: SparkSession, bucket_root: str, output: str, prefix: str = "") -> None:
+    """Convert the objects under ``prefix`` that no earlier run converted, such as those whose notice never came.
+
+    The jobs, targets and ledger are those of ingest on arrival, so a notice that comes
+    later converts nothing again, nor does a second backfill.  Backfills are batches with negative
+    numbers.  A run takes the number after the last complete one, so it replaces what an
+    interrupted backfill left.  Do not run it while the arrival stream runs.
+    """
+    done = _ledger(spark, f"{output}/converted")
+    objects = list_objects(spark, bucket_root, prefix).select("object_key", "size", kind_of("object_key").alias("kind")).filter(accepted())
+    number = -1
+    if done is not None:
+        objects = objects.join(done, "object_key", "left_anti")
+        number = min(done.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+    convert_objects(materialize(objects), bucket_root, output, f"batch_id={number}")
+
+
+def converted_rows(spark: SparkSession, output: str, kind: str) -> DataFrame | None:
+    """The converted rows of one kind, without what interrupted runs left; None before its first object."""
+    try:
+        rows = spark.read.parquet(f"{output}/{kind}")
+    except AnalysisException:
+        return None
+    done = _ledger(spark, f"{output}/converted")
+    return rows.limit(0) if done is None else rows.join(done, ["object_key", "batch_id"], "left_semi")
+
+
+def converted_objects(spark: SparkSession, output: str) -> DataFrame:
+    """Per converted object: its ``kind``, whether a backfill converted it, and its number of rows."""
+    done = _ledger(spark, f"{output}/converted")
+    counts = spark.createDataFrame([], "object_key string, n_rows long")
+    for kind in CONVERTERS:
+        rows = converted_rows(spark, output, kind)
+        if rows is not None:
+            counts = counts.union(rows.groupBy("object_key").agg(F.count("*").alias("n_rows")))
+    return done.join(counts, "object_key", "left").select(
+        "object_key", kind_of("object_key").alias("kind"), (F.col("batch_id") < 0).alias("backfilled"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def arrival_report(spark: SparkSession, output: str) -> DataFrame:
     """The notified keys over all micro-batches: one row per key."""
     per_batch = spark.read.schema(with_field(ARRIVAL_SCHEMA, "batch_id", T.LongType())).parquet(f"{output}/arrivals")

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline.functions import json as fjson
 from feedline.functions import schemas, text
 from feedline.functions.stamps import stamp_epoch
+from feedline.operators.enrich import bounded_broadcast
 from feedline.operators.projections import drop_null_rows, rename_columns, select_columns, to_messages
+from feedline.plans.common import event_day
 from feedline.sinks.files import append_parquet, write_orc
 from feedline.sinks.slices import SlicedTable, replace_slice
 from feedline.sinks.topics import write_topic
@@ -189,6 +191,33 @@ def convert_time_series(spark: SparkSession, source: str, target: str | None,
     return rows
 
 
+SERIES_FIGURES = {"confirmed": "Confirmed", "deaths": "Deaths", "recovered": "Recovered"}
+
+
+def restated_series(records: DataFrame, objects: DataFrame) -> DataFrame:
+    """One daily series per country and province from files that overlap and restate earlier days.
+
+    ``records`` come from :func:`read_time_series`; ``objects`` gives each file's
+    ``last_modified``.  Per country, province and day, each of the three figures is that of the
+    newest record: in the file modified last, of equal ones the file with the greatest
+    key, and there the last record.  ``n_restated`` counts the figures that some older record
+    gives otherwise.  All three are picked in one aggregation, combined in each task first.
+    """
+    dated = time_series_rows(records, ["object_key", "line_number", "place"]).withColumn("day", event_day("epoch_date")).filter(
+        F.col("day").isNotNull() & F.col("type_count").isNotNull() & F.col("Type").isin(*SERIES_FIGURES.values()))
+    known = dated.join(bounded_broadcast(objects.select("object_key", "last_modified")), "object_key")
+    record = F.struct("last_modified", "object_key", "line_number", "place", "type_count")
+    figures = []
+    for name, kind in SERIES_FIGURES.items():
+        ours, count = F.col("Type") == kind, F.col("type_count")
+        figures += [F.max(F.when(ours, record)).alias(name),
+                    (F.min(F.when(ours, count)) != F.max(F.when(ours, count))).alias(f"_{name}")]
+    restated = sum(F.coalesce(F.col(f"_{name}"), F.lit(False)).cast("long") for name in SERIES_FIGURES)
+    return known.groupBy("Country", "Province", "day").agg(*figures).select(
+        "Country", "Province", "day", *[F.col(f"{name}.type_count").alias(name) for name in SERIES_FIGURES],
+        restated.alias("n_restated"))
+
+
 # --- Travel notices ---------------------------------------------------------
 
 def read_travel_notices(objects: DataFrame, root: str) -> DataFrame:
