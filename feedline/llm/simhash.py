@@ -20,7 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.components import connected_components
+from feedline.operators.components import connected_components
+from feedline.operators.enrich import join_spread
 from feedline.session import materialize
 
 # Executors need not have this package installed: its functions travel with the job.
@@ -225,9 +226,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, cr
     prints = materialize(add_fingerprints(docs, words))
     firsts = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = connected_components(link_fingerprints(prints, distance, crowd))
-    rooted = firsts.join(roots, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = materialize(rooted.join(smallest, "root").select(F.col("bits").alias("_bits"), "component_id"))
-    return prints.join(labels, F.col("bits") == F.col("_bits")).select(
+    rooted = materialize(firsts.join(roots, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("root")))
+    smallest = materialize(rooted.groupBy(F.col("root").alias("_root")).agg(F.min("first").alias("component_id")))
+    labels = materialize(join_spread(rooted, smallest, "root", "_root").select(F.col("bits").alias("_bits"), "component_id"))
+    return join_spread(prints, labels, "bits", "_bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
