@@ -39,15 +39,24 @@ def with_seeds(texts: DataFrame, words: str) -> DataFrame:
     return places.select(*rest, "place", F.inline(F.array(*seeds))).filter("seed is not null")
 
 
-def _agreement(stretch: int, allowed: int) -> Column:
-    """Most equal words in any ``stretch`` aligned words, if at most ``allowed`` differ; else null."""
-    same = F.zip_with("_part", "_item_part", lambda a, b: (a == b).cast("int"))
-    length = F.least(F.size("_part"), F.size("_item_part"))
-    width = F.least(length, F.lit(stretch))
-    best = F.array_max(F.transform(F.sequence(F.lit(1), length - width + 1), lambda i: F.aggregate(
-        F.slice(same, i, width), F.lit(0), lambda total, x: total + x)))
-    return F.when((width == F.least(F.size("_item"), F.lit(stretch))) & (best >= width - allowed), F.aggregate(
-        same, F.lit(0), lambda total, x: total + x))
+def _agreement(words: Column, item: Column, position: Column, stretch: int, allowed: int) -> Column:
+    """Equal words where ``item`` is laid beside ``words`` from ``position`` on; null unless they agree well enough.
+
+    They do if some ``stretch`` aligned words (or all, if the item is shorter) differ in at most ``allowed``.
+    """
+    before = F.greatest(-position, F.lit(0))
+    part = F.slice(words, F.greatest(position, F.lit(0)) + 1, F.size(item) - before)
+    same = F.zip_with(part, F.slice(item, before + 1, F.size(part)), lambda a, b: (a == b).cast("int"))
+
+    def judged(same: Column) -> Column:
+        width = F.least(F.size(same), F.size(item), F.lit(stretch))
+        best = F.array_max(F.transform(F.sequence(F.lit(1), F.size(same) - width + 1), lambda i: F.aggregate(
+            F.slice(same, i, width), F.lit(0), lambda total, x: total + x)))
+        return F.when((width == F.least(F.size(item), F.lit(stretch))) & (best >= width - allowed), F.aggregate(
+            same, F.lit(0), lambda total, x: total + x))
+
+    # Passed through an array of one, the comparison is made once.
+    return F.transform(F.array(same), judged)[0]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13, allowed: int = 2) -> DataFrame:
@@ -56,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13,
     A passage is ``stretch`` words in a row, or the whole text if it is shorter,
     of which at most ``allowed`` are substituted.  In texts shorter than ``stretch`` a
     substitution can hide all seeds; exact copies of them are always found.  ``matched`` counts the equal words
-    where the whole benchmark text is laid beside the document, at the best place,
+    where the whole benchmark text is laid beside the document, at the best place (the first of equal ones),
     and ``position`` is the document word (from 0) at which that text would start.
     Benchmark texts that are equal word for word are reported under their smallest
     ``item_id``; those shorter than a mask (8 words) cannot be told from chance and
@@ -66,16 +75,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, stretch: int = 13,
         F.size("_item") >= min(map(len, MASKS))).groupBy("_item").agg(F.min("item_id").alias("item_id")))
     wanted = with_seeds(items, "_item").withColumnRenamed("place", "item_place")
     probes = docs.select("doc_id", plain_words(F.col("text")).alias("_words"))
-    hits = materialize(with_seeds(probes, "_words").join(bounded_broadcast(wanted), ["mask", "seed"]).select(
-        F.col("doc_id").alias("_doc"), "item_id", (F.col("place") - F.col("item_place")).alias("position")).distinct())
-    # Only documents with a hit are read again, to lay the benchmark text beside them.
+    hits = with_seeds(probes, "_words").join(bounded_broadcast(wanted), ["mask", "seed"]).select(
+        F.col("doc_id").alias("_doc"), "item_id", (F.col("place") - F.col("item_place")).alias("position")).distinct()
+    # Only documents with a hit are read again, to lay the benchmark text beside them.  All places of a text
+    # in a document go together, so that a document that repeats itself is split into words once.
+    places = materialize(hits.groupBy("_doc", "item_id").agg(F.collect_set("position").alias("positions")))
     beside = docs.select("doc_id", "text").join(
-        bounded_broadcast(hits), F.col("doc_id").eqNullSafe(F.col("_doc"))).join(bounded_broadcast(items), "item_id").select(
-        "doc_id", "item_id", "_item", "position", plain_words(F.col("text")).alias("_words"))
-    before = F.greatest(-F.col("position"), F.lit(0))
-    aligned = beside.withColumn("_part", F.slice("_words", F.greatest("position", F.lit(0)) + 1, F.size("_item") - before))
-    trimmed = aligned.withColumn("_item_part", F.slice("_item", before + 1, F.size("_part")))
-    found = trimmed.select("doc_id", "item_id", "position", _agreement(stretch, allowed).alias("matched")).filter("matched is not null")
-    return found.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("matched", -F.col("position"))).alias("best")).select(
-        "doc_id", "item_id", F.col("best.matched").alias("matched"), (-F.col("best.col2")).alias("position"))
+        bounded_broadcast(places), F.col("doc_id").eqNullSafe(F.col("_doc"))).join(bounded_broadcast(items), "item_id").select(
+        "doc_id", "item_id", "_item", "positions", plain_words(F.col("text")).alias("_words"))
+    # As the only element of an array, the words are made once, not again for every position.
+    best = F.transform(F.array("_words"), lambda words: F.array_max(F.transform("positions", lambda at: F.struct(
+        _agreement(words, F.col("_item"), at, stretch, allowed).alias("matched"), (-at).alias("before")))))[0]
+    found = beside.select("doc_id", "item_id", best.alias("best")).filter("best.matched is not null")
+    return found.groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select(
+        "doc_id", "item_id", F.col("best.matched").alias("matched"), (-F.col("best.before")).alias("position"))

@@ -120,6 +120,14 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
 
 
+def test_periodic_benchmark_texts_meet_long_periodic_documents(spark):
+    # Of equally good places the first counts, also where the text would start before the document.
+    docs = spark.createDataFrame([(1, "a b " * 20_000), (2, "a c " * 500), (3, "x " + "a b " * 8)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "a b " * 15), (8, "b a " * 6)], "item_id long, text string")
+    found = contamination.find_contamination(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 30, 0), (1, 8, 12, 1), (3, 7, 16, -13), (3, 8, 12, 2)]
+
+
 def test_neighbours_match_brute_force_on_nearly_all(spark):
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((1500, 24)).astype(np.float32)
