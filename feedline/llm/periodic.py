@@ -127,7 +127,8 @@ def collapse_runs(docs: DataFrame, repeats: int = 4, least: int = 6) -> DataFram
                 if size >= GROUP_WORDS:
                     yield search(ids.slice(first, len(texts)), texts)
                     first, size, texts = first + len(texts), 0, []
-            yield search(ids.slice(first, len(texts)), texts)
+            if texts:
+                yield search(ids.slice(first, len(texts)), texts)
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(collapse, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "

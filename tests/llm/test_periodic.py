@@ -53,6 +53,11 @@ def test_texts_keep_the_first_period_of_each_run(spark):
     assert periodic.collapse_runs(docs.limit(0)).count() == 0
 
 
+def test_a_long_text_may_be_the_last(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "w " * periodic.GROUP_WORDS)], "doc_id long, text string").coalesce(1)
+    assert [(r.doc_id, len(r.runs), r.collapsed) for r in periodic.collapse_runs(docs).collect()] == [(1, 0, "a b"), (2, 1, "w")]
+
+
 def test_the_longest_run_has_most_periods(spark):
     runs = [(0, 9, 2), (3, 18, 4), (5, 27, 6), (9, 8, 2)]
     rows = spark.createDataFrame([(runs,), ([],)], "runs array<struct<start: long, length: long, period: long>>")
