@@ -47,3 +47,7 @@ def _rows(df, *columns):
 def test_fresh_lookup(spark, tables):
     assert _rows(cases.enrich_with_refreshing_lookup(spark, tables), "location", "country_name") == [
         ("x", "Land"), ("y", "Land"), ("y", "Land"), (None, None), (None, None)]
+
+
+def test_case_quarantine(spark, tables):
+    assert _rows(cases.quarantine_case_payloads(spark, tables), "offset") == [(3,), (4,)]
