@@ -51,3 +51,7 @@ def test_fresh_lookup(spark, tables):
 
 def test_case_quarantine(spark, tables):
     assert _rows(cases.quarantine_case_payloads(spark, tables), "offset") == [(3,), (4,)]
+
+
+def test_geo_quarantine(spark, tables):
+    assert _rows(feeds.quarantine_geo_payloads(spark, tables), "offset") == [(0,), (1,)]
