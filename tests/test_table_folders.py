@@ -55,3 +55,8 @@ def test_case_quarantine(spark, tables):
 
 def test_geo_quarantine(spark, tables):
     assert _rows(feeds.quarantine_geo_payloads(spark, tables), "offset") == [(0,), (1,)]
+
+
+def test_review_of_scored_transactions(spark, tables):
+    found = _rows(transactions.score_transactions_stream(spark, tables), "record")
+    assert found and {record for record, in found} <= set(VALUES["txn_messages"])
