@@ -60,3 +60,7 @@ def test_geo_quarantine(spark, tables):
 def test_review_of_scored_transactions(spark, tables):
     found = _rows(transactions.score_transactions_stream(spark, tables), "record")
     assert found and {record for record, in found} <= set(VALUES["txn_messages"])
+
+
+def test_hourly_counts(spark, tables):
+    assert _rows(cases.stream_hourly_case_counts(spark, tables), "country_code", "n_records", "max_confirmed") == [("aa", 3, 3)]
