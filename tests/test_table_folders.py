@@ -64,3 +64,7 @@ def test_review_of_scored_transactions(spark, tables):
 
 def test_hourly_counts(spark, tables):
     assert _rows(cases.stream_hourly_case_counts(spark, tables), "country_code", "n_records", "max_confirmed") == [("aa", 3, 3)]
+
+
+def test_fraud_model(spark, tables):
+    assert transactions.train_fraud_model(spark, tables).count() == sum(v[-1] in "0123" for v in VALUES["txn_messages"])
