@@ -68,3 +68,7 @@ def test_hourly_counts(spark, tables):
 
 def test_fraud_model(spark, tables):
     assert transactions.train_fraud_model(spark, tables).count() == sum(v[-1] in "0123" for v in VALUES["txn_messages"])
+
+
+def test_latest_enriched_cases(spark, tables):
+    assert _rows(cases.upsert_enriched_cases(spark, tables), "location", "country_name", "confirmed") == [("x", "Land", 1), ("y", "Land", 3)]
