@@ -185,7 +185,12 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         add(html[at:token.start()])
         at = token.end()
         tag, closing = (token["tag"] or "").lower(), bool(token["close"])
-        size = 0 if closing else before[ends.get(i, -1)] - before[i]
+        size = 0
+        if tag and not closing:
+            end = ends.get(i)
+            if end is None:
+                end = _end_of(html, tokens, ends, starts, i)[0] if token["attrs"] != ">" and tag not in INLINE and tag not in VOID else -1
+            size = before[end] - before[i]
         blank = 0 if closing or not tag or tag in VOID else blank_lines(
             tag, token["attrs"], landmark_end >= 0, size, 2 * size > before[-1])
         if blank:
