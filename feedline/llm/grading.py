@@ -105,10 +105,17 @@ def fit_slots(slots: list[np.ndarray], grades: np.ndarray, least_texts: int = 5,
     return GradeModel([int(g) for g in levels], weights, np.cumsum(np.concatenate([free[:1], np.exp(free[1:])])))
 
 
-def fit_grades(rated: DataFrame, sample_size: int = 8000, seed: int = 0) -> GradeModel:
+def text_key(text: str = "text", seed: int = 0) -> F.Column:
+    """The hash of a text by which :func:`fit_grades` chooses its sample."""
+    return F.xxhash64(F.lit(seed), text)
+
+
+def fit_grades(rated: DataFrame, sample_size: int = 8000, seed: int = 0, key: str | None = None) -> GradeModel:
     """Fit on about ``sample_size`` rows of ``rated`` (``text``, ``grade``), chosen by a hash of the text.
 
     Rows without a grade are left out.  Without any row the model knows the single grade 0.
+    ``key`` names a column that holds :func:`text_key` already.  Where grades are joined to
+    texts, computing it before the join spares shuffling the texts outside the sample.
     """
     def encode(batches):
         known: dict[str, tuple[int, ...]] = {}
@@ -117,11 +124,11 @@ def fit_grades(rated: DataFrame, sample_size: int = 8000, seed: int = 0) -> Grad
             yield pa.RecordBatch.from_arrays(
                 [pa.array(slots, pa.list_(pa.int32())), batch.column("grade")], ["slots", "grade"])
 
-    usable = rated.filter(F.col("grade").isNotNull()).select("text", F.col("grade").cast("int").alias("grade"))
-    key = F.xxhash64(F.lit(seed), "text")
-    share = sample_size / max(1, usable.agg(F.approx_count_distinct(key)).first()[0])  # copies of a text count once
-    draw = F.shiftrightunsigned(key, 11) * F.lit(2.0 ** -53)
-    rows = usable.filter(draw < share).dropDuplicates(["text", "grade"]).limit(2 * sample_size).mapInArrow(encode, "slots array<int>, grade int").toArrow()
+    usable = rated.filter(F.col("grade").isNotNull()).select(
+        "text", F.col("grade").cast("int").alias("grade"), (F.col(key) if key else text_key("text", seed)).alias("_key"))
+    share = sample_size / max(1, usable.agg(F.approx_count_distinct("_key")).first()[0])  # copies of a text count once
+    draw = F.shiftrightunsigned("_key", 11) * F.lit(2.0 ** -53)
+    rows = usable.filter(draw < share).select("text", "grade").dropDuplicates(["text", "grade"]).limit(2 * sample_size).mapInArrow(encode, "slots array<int>, grade int").toArrow()
     if not rows.num_rows:
         return GradeModel([0], np.zeros(SLOTS), np.zeros(0))
     return fit_slots([np.array(s, np.int32) for s in rows.column("slots").to_pylist()], rows.column("grade").to_numpy())

@@ -207,3 +207,11 @@ def test_alignment_never_crosses_and_keeps_unique_words_in_order():
         assert all(text[i] == template[j] for i, j in pairs)
         assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
     assert len(licenses.align(list("xabycz"), list("abc"))) == 3
+
+
+def test_grades_fitted_with_a_key_computed_before_are_the_same(spark):
+    # Made-up ratings.
+    rated = spark.createDataFrame([(f"{'good' if i % 2 else 'bad'} text {i % 50}", i % 2) for i in range(200)], "text string, grade int")
+    plain = grading.fit_grades(rated, sample_size=30)
+    keyed = grading.fit_grades(rated.withColumn("k", grading.text_key()), sample_size=30, key="k")
+    assert np.allclose(keyed.weights, plain.weights) and np.allclose(keyed.thresholds, plain.thresholds) and keyed.weights.any()
